@@ -25,7 +25,11 @@ METRIC_NAMES = [
     "f",
 ]
 
-NAN = F.lit(float("nan"))
+
+
+def nan() -> Column:
+    """A NaN double literal."""
+    return F.lit(float("nan"))
 
 
 def _undefined(c: Column) -> Column:
@@ -52,7 +56,7 @@ def ratio(num: Column, den: Column) -> Column:
     """num / den in double precision, NaN when den is 0 (or NaN propagates)."""
     n = num.cast("double")
     d = den.cast("double")
-    return F.when(d == 0.0, NAN).otherwise(n / d)
+    return F.when(d == 0.0, nan()).otherwise(n / d)
 
 
 def f_score(precision: Column, recall: Column) -> Column:
@@ -74,7 +78,7 @@ def squared_error_sum(rating: str = "rating", prediction: str = "prediction") ->
 
 def mean_squared(rating: str = "rating", prediction: str = "prediction") -> Column:
     """Mean of (rating - prediction)^2; NaN when there is no row or a term is NaN."""
-    return F.coalesce(F.avg(F.pow(F.col(rating) - F.col(prediction), 2)), NAN)
+    return F.coalesce(F.avg(F.pow(F.col(rating) - F.col(prediction), 2)), nan())
 
 
 def metric_columns(n: str = "n") -> list[Column]:

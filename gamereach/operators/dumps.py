@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions import metrics as M
-from gamereach.sources.dumps import classify_lines
+from gamereach.sources.dumps import DUMP_LINE, classify_lines
 
 PARSED_COLUMNS = ["dump_dir", "file", "user_id", "game_id", "prediction", "actual"]
 
@@ -55,3 +55,51 @@ def dump_metrics(dumps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *M.count_aggs(), M.mean_squared().alias("mse")
     )
     return summary.select("dump_dir", "n", "tp", "fp", "fn", "tn", *M.metric_columns())
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+_TRIMMED_SQL = "regexp_replace(line, '\\s+$', '')"
+_FIELDS_SQL = ", ".join(
+    f"try_cast(regexp_extract(t, '{DUMP_LINE}', {i}) AS {kind}) AS {name}"
+    for i, (name, kind) in enumerate(
+        [("user_id", "BIGINT"), ("game_id", "INTEGER"), ("prediction", "DOUBLE"),
+         ("actual", "DOUBLE")], start=1)
+)
+
+PARSED_DUMP_LINES_SQL = (
+    f"SELECT dump_dir, file, user_id, game_id, prediction, actual FROM (SELECT dump_dir, file, "
+    f"{_FIELDS_SQL} FROM (SELECT *, {_TRIMMED_SQL} AS t FROM prediction_dumps) "
+    f"WHERE regexp_matches(t, '{DUMP_LINE}')) WHERE user_id IS NOT NULL AND game_id IS NOT NULL "
+    "AND prediction IS NOT NULL AND actual IS NOT NULL"
+)
+
+_OUTCOME_SQL = (
+    "CASE WHEN isnan(actual) OR isnan(prediction) THEN 'tn' "
+    "WHEN actual > 0 AND prediction >= 0.5 THEN 'tp' WHEN actual > 0 THEN 'fn' "
+    "WHEN prediction >= 0.5 THEN 'fp' ELSE 'tn' END"
+)
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN CAST('nan' AS DOUBLE) ELSE CAST({num} AS DOUBLE) / ({den}) END"
+
+
+_P = _ratio_sql("tp", "tp + fp")
+_R = _ratio_sql("tp", "tp + fn")
+_DUMP_COUNTS_SQL = (
+    "SELECT dump_dir, count(*) AS n, count(*) FILTER (WHERE o = 'tp') AS tp, "
+    "count(*) FILTER (WHERE o = 'fp') AS fp, count(*) FILTER (WHERE o = 'fn') AS fn, "
+    "count(*) FILTER (WHERE o = 'tn') AS tn, avg(pow(actual - prediction, 2)) AS mse "
+    f"FROM (SELECT *, {_OUTCOME_SQL} AS o FROM ({PARSED_DUMP_LINES_SQL})) GROUP BY dump_dir"
+)
+DUMP_METRICS_SQL = (
+    f"SELECT dump_dir, n, tp, fp, fn, tn, mse, {_ratio_sql('tp + tn', 'n')} AS accuracy, "
+    f"{_P} AS precision, {_R} AS recall, {_ratio_sql('fp', 'fp + tn')} AS fallout, "
+    f"{_R} AS sensitivity, {_ratio_sql('tn', 'fp + tn')} AS specificity, "
+    f"2 * {_ratio_sql(f'({_P}) * ({_R})', f'({_P}) + ({_R})')} AS f FROM ({_DUMP_COUNTS_SQL})"
+)
+STREAMED_DUMP_METRICS_SQL = (
+    f"SELECT dump_dir, n, tp, fp, fn, tn, mse, {_P} AS precision, {_R} AS recall, "
+    f"2 * {_ratio_sql(f'({_P}) * ({_R})', f'({_P}) + ({_R})')} AS f FROM ({_DUMP_COUNTS_SQL})"
+)

@@ -223,3 +223,48 @@ def game_segment_summary(activity: DataFrame, platform: int = TARGET_PLATFORM,
         F.sum(F.coalesce(F.col("_active"), F.lit(0))).cast("bigint").alias("active"),
         F.coalesce(F.sum("_spend"), F.lit(0)).cast("bigint").alias("total_spend"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+_ROW_SQL = ", ".join(ROW_COLUMNS)
+_KEY_MATCH_SQL = " AND ".join(f"g.{c} IS NOT DISTINCT FROM v.{c}" for c in KEY_COLUMNS)
+_SEGMENT_SQL = "web_mobile = 2 AND area = '港臺'"
+
+ACTIVITY_FLAGS_SQL = (
+    f"WITH r AS (SELECT {_ROW_SQL} FROM activity), "
+    f"g AS (SELECT {_ROW_SQL}, count(*) AS n FROM r GROUP BY ALL), "
+    f"v AS (SELECT {', '.join(KEY_COLUMNS)} FROM g GROUP BY ALL HAVING count(*) > 1) "
+    "SELECT *, 'bad_id' AS reason FROM r WHERE user_id IS NULL OR user_id < 0 "
+    "OR user_id > 2147483647 OR game_id IS NULL OR game_id < 0 "
+    "UNION ALL SELECT *, 'negative_spend' FROM r WHERE save_sum_game < 0 "
+    f"UNION ALL SELECT {', '.join('g.' + c for c in ROW_COLUMNS)}, 'repeated_row' "
+    "FROM g, range(1, CAST(g.n AS BIGINT)) "
+    f"UNION ALL SELECT {', '.join('g.' + c for c in ROW_COLUMNS)}, 'conflicting_key' "
+    f"FROM g JOIN v ON {_KEY_MATCH_SQL}"
+)
+
+CURRENT_ACTIVITY_SQL = (
+    f"SELECT {_ROW_SQL} FROM (SELECT *, row_number() OVER (PARTITION BY "
+    f"{', '.join(KEY_COLUMNS)} ORDER BY updated_at DESC, save_sum_game DESC NULLS LAST, "
+    "login_days_game DESC NULLS LAST, login_times_game DESC NULLS LAST) AS rn FROM activity) "
+    "WHERE rn = 1"
+)
+
+DUPLICATE_PAIRS_SQL = (
+    "SELECT user_id, game_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows FROM "
+    f"(SELECT {_ROW_SQL}, count(*) AS n FROM activity WHERE {_SEGMENT_SQL} GROUP BY ALL) "
+    "GROUP BY user_id, game_id HAVING sum(n) >= 2"
+)
+
+GAME_SEGMENT_SUMMARY_SQL = (
+    "SELECT game_id, count(*) AS rows, count(DISTINCT user_id) AS players, "
+    "count(DISTINCT user_id) FILTER (WHERE save_sum_game > 0) AS payers, "
+    "count(DISTINCT user_id) FILTER (WHERE login_days_game >= 7) AS active, "
+    "CAST(coalesce(sum(save_sum_game), 0) AS BIGINT) AS total_spend "
+    f"FROM activity WHERE {_SEGMENT_SQL} GROUP BY game_id"
+)
+
+GAME_PLAYER_COUNTS_SQL = (
+    "SELECT game_id, count(DISTINCT user_id) AS players FROM activity GROUP BY game_id"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions import ratings as R
-from gamereach.functions.metrics import NAN
+from gamereach.functions.metrics import nan
 
 RATING_COLUMNS = ["user_id", "game_id", "rating"]
 
@@ -65,7 +65,7 @@ def _rescaled(ratings: DataFrame, centre: str) -> DataFrame:
     )
     joined = ratings.crossJoin(F.broadcast(stats))
     span = F.col("_hi") - F.col("_lo")
-    scaled = F.when(span == 0.0, NAN).otherwise((F.col("rating") - F.col(centre)) / span)
+    scaled = F.when(span == 0.0, nan()).otherwise((F.col("rating") - F.col(centre)) / span)
     return joined.select(*RATING_COLUMNS, scaled.alias("scaled"))
 
 
@@ -77,3 +77,48 @@ def scale_mean_range(ratings: DataFrame) -> DataFrame:
 def scale_min_max(ratings: DataFrame) -> DataFrame:
     """(rating - min) / (max - min) over all rows, so the values span 0 to 1."""
     return _rescaled(ratings, "_lo")
+
+
+# --- reference SQL (DuckDB) for the default segment ---------------------------------
+
+SEGMENT_SQL = "web_mobile = 2 AND area = '港臺'"
+
+ACTIVITY_COLUMNS_SQL = (
+    "SELECT user_id, game_id, web_mobile, area, save_sum_game, login_days_game, "
+    "login_times_game FROM activity"
+)
+
+SEGMENT_ROWS_SQL = f"SELECT * FROM activity WHERE {SEGMENT_SQL}"
+
+
+def _rating_sql(expr: str) -> str:
+    return f"SELECT user_id, game_id, CAST({expr} AS DOUBLE) AS rating FROM activity WHERE {SEGMENT_SQL}"
+
+
+PAID_RATINGS_SQL = _rating_sql("CASE WHEN coalesce(save_sum_game, 0) > 0 THEN 1.0 ELSE 0.0 END")
+SPEND_RATINGS_SQL = _rating_sql("coalesce(save_sum_game, 0)")
+LOGIN_DAYS_RATINGS_SQL = _rating_sql(
+    "CASE WHEN coalesce(login_days_game, 0) >= 7 THEN 1.0 ELSE 0.0 END"
+)
+LOGIN_TIMES_RATINGS_SQL = _rating_sql(
+    "CASE WHEN coalesce(login_times_game, 0) >= 2 THEN 1.0 ELSE 0.0 END"
+)
+LOG_SPEND_RATINGS_SQL = _rating_sql(
+    "CASE WHEN coalesce(save_sum_game, 0) = -1 THEN CAST('-inf' AS DOUBLE) "
+    "WHEN coalesce(save_sum_game, 0) < -1 THEN CAST('nan' AS DOUBLE) "
+    "ELSE ln(1 + CAST(coalesce(save_sum_game, 0) AS DOUBLE)) END"
+)
+
+
+def _rescaled_sql(centre: str) -> str:
+    return (
+        f"WITH r AS ({SPEND_RATINGS_SQL}), "
+        "s AS (SELECT avg(rating) AS mean, min(rating) AS lo, max(rating) AS hi FROM r) "
+        "SELECT user_id, game_id, rating, "
+        f"CASE WHEN hi = lo THEN CAST('nan' AS DOUBLE) ELSE (rating - {centre}) / (hi - lo) END "
+        "AS scaled FROM r, s"
+    )
+
+
+MEAN_RANGE_SCALED_SPEND_SQL = _rescaled_sql("mean")
+MIN_MAX_SCALED_SPEND_SQL = _rescaled_sql("lo")

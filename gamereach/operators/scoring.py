@@ -333,3 +333,72 @@ def approx_top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENC
         .orderBy(F.col("prediction").desc(), F.col("user_id").asc())
         .limit(k)
     )
+
+
+# --- reference SQL (DuckDB) for the default game 1057 and k = 5000 ------------------
+
+SEGMENT_SQL = "web_mobile = 2 AND area = '港臺'"
+# Dot product in double precision, summed left to right like the Spark expression.
+DOT_SQL = (
+    "list_reduce(list_transform(list_zip(u.features, g.features), "
+    "lambda x: CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE)), lambda a, b: a + b)"
+)
+PAID_LABELS_SQL = (
+    "SELECT user_id, game_id, CAST(CASE WHEN coalesce(save_sum_game, 0) > 0 THEN 1.0 ELSE 0.0 END "
+    f"AS DOUBLE) AS rating FROM activity WHERE {SEGMENT_SQL}"
+)
+
+GAME_PLAYERS_SQL = "SELECT DISTINCT user_id FROM activity WHERE game_id = 1057"
+
+CANDIDATE_USERS_SQL = (
+    f"SELECT user_id, CAST(1057 AS INTEGER) AS game_id FROM activity WHERE {SEGMENT_SQL} "
+    "GROUP BY user_id HAVING max(CASE WHEN game_id = 1057 THEN 1 ELSE 0 END) = 0"
+)
+
+SCORED_PAIRS_SQL = (
+    f"WITH p AS (SELECT DISTINCT user_id, game_id FROM activity WHERE {SEGMENT_SQL}) "
+    f"SELECT p.user_id, p.game_id, {DOT_SQL} AS prediction FROM p "
+    "JOIN user_factors u ON u.id = p.user_id JOIN game_factors g ON g.id = p.game_id"
+)
+
+PREDICTIONS_VS_ACTUALS_SQL = (
+    f"SELECT l.user_id, l.game_id, {DOT_SQL} AS prediction, l.rating FROM ({PAID_LABELS_SQL}) l "
+    "JOIN user_factors u ON u.id = l.user_id JOIN game_factors g ON g.id = l.game_id"
+)
+
+TOP_USERS_SQL = (
+    f"SELECT CAST(u.id AS INTEGER) AS user_id, CAST(1057 AS INTEGER) AS game_id, {DOT_SQL} "
+    "AS prediction FROM user_factors u, game_factors g WHERE g.id = 1057 "
+    "ORDER BY prediction DESC, user_id LIMIT 5000"
+)
+
+POSITIVE_CANDIDATES_SQL = (
+    f"SELECT c.user_id, c.game_id, {DOT_SQL} AS prediction FROM ({CANDIDATE_USERS_SQL}) c "
+    "JOIN user_factors u ON u.id = c.user_id JOIN game_factors g ON g.id = c.game_id "
+    f"WHERE {DOT_SQL} > 0"
+)
+
+POSITIVE_CANDIDATES_ALL_GAMES_SQL = (
+    f"WITH seg AS (SELECT DISTINCT user_id, game_id FROM activity WHERE {SEGMENT_SQL}), "
+    "players AS (SELECT DISTINCT user_id FROM seg), "
+    f"pairs AS (SELECT p.user_id, g.id AS game_id, {DOT_SQL} AS prediction FROM players p "
+    "JOIN user_factors u ON u.id = p.user_id CROSS JOIN game_factors g) "
+    "SELECT pairs.user_id, CAST(pairs.game_id AS INTEGER) AS game_id, pairs.prediction FROM pairs "
+    "ANTI JOIN seg ON seg.user_id = pairs.user_id AND seg.game_id = pairs.game_id "
+    "WHERE pairs.prediction > 0"
+)
+
+AUDIENCE_ALL_GAMES_SQL = (
+    f"SELECT game, player, pred, position FROM (SELECT CAST(g.id AS INTEGER) AS game, "
+    f"CAST(u.id AS INTEGER) AS player, {DOT_SQL} AS pred, CAST(row_number() OVER "
+    f"(PARTITION BY g.id ORDER BY {DOT_SQL} DESC, u.id) AS INTEGER) AS position "
+    "FROM user_factors u CROSS JOIN game_factors g) WHERE position <= 5000"
+)
+
+COLD_START_SQL = (
+    f"WITH seg AS (SELECT user_id, game_id FROM activity WHERE {SEGMENT_SQL}) "
+    "SELECT 'user' AS kind, CAST(user_id AS BIGINT) AS id, count(*) AS rows FROM seg "
+    "WHERE user_id NOT IN (SELECT id FROM user_factors) GROUP BY user_id "
+    "UNION ALL SELECT 'game', CAST(game_id AS BIGINT), count(*) FROM seg "
+    "WHERE game_id NOT IN (SELECT id FROM game_factors) GROUP BY game_id"
+)

@@ -343,3 +343,55 @@ def metrics_report_block(log: DataFrame) -> DataFrame:
     lines = [F.concat(F.lit(f"{label} = "), jvm_text(m)) for label, m in zip(REPORT_LABELS, METRICS)]
     block = F.concat(F.lit("\n"), F.concat_ws("\n", *lines))
     return ok.select("run_id", "trial", block.alias("block"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+_F_NUMBER_SQL = "CASE WHEN isnan(f) THEN NULL ELSE f END"
+
+CURRENT_TRIALS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_id, trial "
+    "ORDER BY logged_at DESC, CASE WHEN f IS NULL OR isnan(f) THEN 0 ELSE 1 END DESC, "
+    f"{_F_NUMBER_SQL} DESC NULLS LAST, error ASC NULLS FIRST) AS rn FROM trial_log) WHERE rn = 1"
+)
+
+IMPROVING_TRIALS_SQL = (
+    f"WITH x AS (SELECT *, {_F_NUMBER_SQL} AS fv FROM (SELECT DISTINCT * FROM trial_log)), "
+    "y AS (SELECT *, max(fv) OVER (PARTITION BY run_id ORDER BY logged_at, trial "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bar FROM x) "
+    "SELECT run_id, trial, rank, reg_param, alpha, f, logged_at FROM y "
+    "WHERE fv IS NOT NULL AND fv > 0 AND (bar IS NULL OR fv > bar)"
+)
+
+BEST_TRIAL_PER_RUN_SQL = (
+    "SELECT run_id, search, mode, game_id, trial, rank, reg_param, alpha, f FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f DESC, trial) AS best "
+    f"FROM ({CURRENT_TRIALS_SQL}) WHERE f IS NOT NULL AND NOT isnan(f)) WHERE best = 1"
+)
+
+TRIAL_LEADERBOARD_SQL = (
+    "SELECT search, mode, game_id, CAST(position AS INTEGER) AS position, run_id, trial, rank, "
+    "reg_param, alpha, f FROM (SELECT *, row_number() OVER (PARTITION BY search, mode, game_id "
+    "ORDER BY f DESC, run_id, trial) AS position "
+    f"FROM ({CURRENT_TRIALS_SQL}) WHERE f IS NOT NULL AND NOT isnan(f)) WHERE position <= 10"
+)
+
+RUN_SUMMARY_SQL = (
+    "WITH raw AS (SELECT run_id, max(search) AS search, max(mode) AS mode, max(game_id) AS game_id, "
+    "count(*) AS rows, min(logged_at) AS first_logged, max(logged_at) AS last_logged "
+    "FROM trial_log GROUP BY run_id), "
+    "cur AS (SELECT run_id, count(*) AS trials, count(*) FILTER (WHERE error IS NOT NULL) AS failed, "
+    "count(*) FILTER (WHERE error IS NULL AND isnan(f)) AS undefined_f "
+    f"FROM ({CURRENT_TRIALS_SQL}) GROUP BY run_id), "
+    "rel AS (SELECT run_id, count(*) FILTER (WHERE versions > 1) AS relogged FROM "
+    "(SELECT run_id, trial, count(*) AS versions FROM (SELECT DISTINCT * FROM trial_log) "
+    "GROUP BY run_id, trial) GROUP BY run_id) "
+    "SELECT raw.run_id, search, mode, game_id, rows, trials, failed, undefined_f, relogged, "
+    "first_logged, last_logged FROM raw JOIN cur USING (run_id) JOIN rel USING (run_id)"
+)
+
+FAILED_TRIALS_SQL = (
+    "SELECT run_id, trial, rank, reg_param, alpha, logged_at, "
+    "regexp_replace(regexp_extract(error, '^([^\\r\\n]*)', 1), '\\s+$', '') AS error_head "
+    f"FROM ({CURRENT_TRIALS_SQL}) WHERE error IS NOT NULL"
+)
