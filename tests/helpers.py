@@ -36,4 +36,6 @@ BOUNDARY_ROWS = [
 
 
 def sorted_rows(df, *cols):
-    return sorted(tuple(r) for r in (df.select(*cols) if cols else df).collect())
+    """Rows as tuples in a stable order that tolerates NULLs."""
+    rows = [tuple(r) for r in (df.select(*cols) if cols else df).collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
