@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamereach.functions.ratings import ACTIVE_MIN_DAYS, TARGET_AREA, TARGET_PLATFORM, in_segment
-from gamereach.session import cut_lineage
+from gamereach.session import remove_path, work_path
 from gamereach.sources.activity import KEY_COLUMNS, ROW_COLUMNS
 
 INT_MAX = 2147483647
@@ -42,60 +42,86 @@ def bad_id() -> Column:
 
 @dataclass
 class Validation:
+    output: DataFrame   # the eight columns, reason, and sink ('quarantine' or 'clean')
     flagged: DataFrame  # the eight columns plus reason
     clean: DataFrame    # rows that break no rule, one copy each
     counts: DataFrame   # reason, rows
 
 
+_ENTRIES = "array<struct<sink:string,reason:string>>"
+
+
 def flag_activity(activity: DataFrame) -> DataFrame:
     """One row per (activity row or copy, broken rule), with ``reason``."""
     return validate_activity(activity).flagged
 
 
+def _entries(sink: str, reason: str | None, times: Column, when: Column) -> Column:
+    item = F.struct(F.lit(sink).alias("sink"), F.lit(reason).cast("string").alias("reason"))
+    return F.when(when, F.array_repeat(item, times.cast("int"))).otherwise(
+        F.array().cast(_ENTRIES)
+    )
+
+
+def _outputs(n: Column, conflicting: Column) -> Column:
+    """Output entries, as (sink, reason) structs, of one distinct row seen ``n`` times."""
+    negative = F.coalesce(F.col("save_sum_game") < 0, F.lit(False))
+    one = F.lit(1)
+    return F.concat(
+        _entries("quarantine", "bad_id", n, bad_id()),
+        _entries("quarantine", "negative_spend", n, negative),
+        _entries("quarantine", "repeated_row", n - 1, n > 1),
+        _entries("quarantine", "conflicting_key", one, conflicting),
+        _entries("clean", None, one, ~bad_id() & ~negative & ~conflicting),
+    )
+
+
 def validate_activity(activity: DataFrame) -> Validation:
-    """Rules: bad_id, negative_spend, repeated_row (copies beyond the first), conflicting_key."""
+    """Rules: bad_id, negative_spend, repeated_row (copies beyond the first), conflicting_key.
+
+    One aggregation reduces the rows to distinct rows with their copy
+    count; a second, over those, counts the distinct versions of each
+    delivery key and is joined back (NULL-safe) to mark conflicts.  Every
+    output row, quarantined or clean, is then generated from that single
+    annotated table, so the input is scanned and aggregated once.
+    """
     rows = activity.select(*ROW_COLUMNS)
-    per_row = rows.select(
-        *ROW_COLUMNS,
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(bad_id(), F.lit("bad_id")),
-                    F.when(F.col("save_sum_game") < 0, F.lit("negative_spend")),
-                )
-            )
-        ).alias("reason"),
-    )
     grouped = rows.groupBy(*ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    copies = grouped.where(F.col("_n") > 1).select(
-        *ROW_COLUMNS,
-        F.explode(F.array_repeat(F.lit("repeated_row"), (F.col("_n") - 1).cast("int"))).alias(
-            "reason"
-        ),
-    )
     versions = (
         grouped.groupBy(*KEY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_versions"))
         .where(F.col("_versions") > 1)
     )
     g, v = grouped.alias("g"), versions.alias("v")
-    conflicting = g.join(v, _null_safe_on(g, v, KEY_COLUMNS), "inner").select(
-        *[F.col(f"g.{c}").alias(c) for c in ROW_COLUMNS], F.lit("conflicting_key").alias("reason")
-    )
-    flagged = per_row.unionByName(copies).unionByName(conflicting)
-    clean = (
-        g.join(v, _null_safe_on(g, v, KEY_COLUMNS), "left_anti")
-        .where(~bad_id() & ~F.coalesce(F.col("save_sum_game") < 0, F.lit(False)))
-        .select(*ROW_COLUMNS)
+    annotated = g.join(v, _null_safe_on(g, v, KEY_COLUMNS), "left").select(
+        *[F.col(f"g.{c}").alias(c) for c in ROW_COLUMNS], F.col("g._n").alias("_n"),
+        F.col("v._versions").isNotNull().alias("_conflicting"),
     )
+    output = annotated.select(
+        *ROW_COLUMNS, F.explode(_outputs(F.col("_n"), F.col("_conflicting"))).alias("_out")
+    ).select(*ROW_COLUMNS, F.col("_out.reason").alias("reason"), F.col("_out.sink").alias("sink"))
+    flagged = output.where(F.col("sink") == F.lit("quarantine")).drop("sink")
+    clean = output.where(F.col("sink") == F.lit("clean")).select(*ROW_COLUMNS)
     counts = flagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    return Validation(flagged, clean, counts)
+    return Validation(output, flagged, clean, counts)
+
 
+def validation_output(result: Validation) -> DataFrame:
+    """Quarantined rows (``sink`` 'quarantine', with reason) and clean rows (``sink`` 'clean')."""
+    return result.output
 
-def write_validation(result: Validation, quarantine_path: str, clean_path: str) -> None:
-    """Write quarantined rows (with reason) and the clean set to their own folders."""
-    result.flagged.write.mode("errorifexists").parquet(quarantine_path)
-    result.clean.write.mode("errorifexists").parquet(clean_path)
+
+def write_validation(result: Validation, path: str) -> None:
+    """Write both sets in one job, as ``path/sink=quarantine`` and ``path/sink=clean``.
+
+    One job computes the shared per-row aggregation once for both sets.
+    """
+    validation_output(result).write.mode("errorifexists").partitionBy("sink").parquet(path)
+
+
+def read_validation(spark, path: str, sink: str) -> DataFrame:
+    cols = ROW_COLUMNS + (["reason"] if sink == "quarantine" else [])
+    return spark.read.parquet(f"{path}/sink={sink}").select(*cols)
 
 
 # --- current state ------------------------------------------------------------------
@@ -125,30 +151,52 @@ def _exists(spark, path: str) -> bool:
     return fs.exists(p) and fs.exists(jvm_fs.Path(f"{path}/_SUCCESS"))
 
 
+def write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool) -> None:
+    """Write ``df`` partitioned by its ``bucket`` column, one task per bucket.
+
+    Without the repartition every task would write a file into every
+    bucket folder.  Size ``buckets`` so that one bucket fits a task
+    (roughly table size / 256 MB).
+    """
+    writer = df.repartition(buckets, "bucket").write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
+
+
 def upsert_activity(batch: DataFrame, target_path: str, buckets: int = STATE_BUCKETS) -> None:
     """Merge a delivery batch into the current-state table at ``target_path``.
 
     The table is hash-bucketed by delivery key.  Only buckets the batch
     touches are read, merged and rewritten (dynamic partition overwrite), so
     a small batch rewrites a small part of a large table.  The merged
-    buckets are checkpointed first, which cuts the plan's dependency on the
-    files being replaced.  Re-running a batch leaves the table unchanged.
+    buckets are staged as Parquet in the checkpoint folder first, which cuts
+    the plan's dependency on the files being replaced; the stage is removed
+    afterwards.  Re-running a batch leaves the table unchanged.
     """
     spark = batch.sparkSession
     incoming = latest_per_key(batch.select(*ROW_COLUMNS)).withColumn("bucket", _bucket(buckets))
     if not _exists(spark, target_path):
-        incoming.write.mode("overwrite").partitionBy("bucket").parquet(target_path)
+        write_buckets(incoming, target_path, buckets, dynamic=False)
         return
     touched = incoming.select("bucket").distinct()  # at most ``buckets`` rows
     current = spark.read.parquet(target_path).join(F.broadcast(touched), "bucket", "left_semi")
     merged = latest_per_key(current.select(*ROW_COLUMNS).unionByName(incoming.select(*ROW_COLUMNS)))
-    merged = cut_lineage(merged.withColumn("bucket", _bucket(buckets)))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
+    replace_buckets(merged.withColumn("bucket", _bucket(buckets)), target_path, buckets)
+
+
+def replace_buckets(df: DataFrame, path: str, buckets: int) -> None:
+    """Replace the buckets of the table at ``path`` that ``df`` holds rows for.
+
+    ``df`` may read from ``path`` itself: it is staged as Parquet in the
+    checkpoint folder first, and the stage is removed once the buckets are
+    replaced.
+    """
+    spark = df.sparkSession
+    stage = work_path(spark, "bucket-stage")
+    df.write.parquet(stage)
+    write_buckets(spark.read.parquet(stage), path, buckets, dynamic=True)
+    remove_path(spark, stage)
 
 
 def read_state(spark, target_path: str) -> DataFrame:

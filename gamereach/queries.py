@@ -406,10 +406,9 @@ def dump_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = quality.validate_activity(_activity_rows(spark, data_dir))
-    quality.write_validation(result, work_path(spark, "activity-quarantine"),
-                             work_path(spark, "activity-clean"))
-    return result.flagged
+    path = work_path(spark, "activity-validation")
+    quality.write_validation(quality.validate_activity(_activity_rows(spark, data_dir)), path)
+    return quality.read_validation(spark, path, "quarantine")
 
 
 def upsert_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,26 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/gamereach/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the reliable checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
 
-    Used before loops and before overwriting a table that the plan reads.
+    The returned DataFrame depends only on the written files, so it can
+    safely overwrite a table its inputs came from, and later jobs reuse the
+    result instead of recomputing it.  Unlike ``DataFrame.checkpoint``,
+    which runs the plan once to count and again to save, this computes it
+    once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    p = jvm_fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -143,17 +143,8 @@ def stream_validate_activity(stream: DataFrame, paths: StreamPaths,
         touched = rows.select("bucket").distinct()
         history = spark.read.parquet(seen).join(F.broadcast(touched), "bucket", "left_semi")
         checked = quality.validate_activity(history.select(*ROW_COLUMNS))
-        out = checked.flagged.withColumn("sink", F.lit("quarantine")).unionByName(
-            checked.clean.withColumn("reason", F.lit(None).cast("string"))
-            .withColumn("sink", F.lit("clean"))
-        )
-        out = cut_lineage(out.withColumn("bucket", _key_bucket(buckets)))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(result)
-        )
+        out = quality.validation_output(checked).withColumn("bucket", _key_bucket(buckets))
+        quality.replace_buckets(out, result, buckets)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
@@ -245,13 +236,7 @@ def stream_trial_improvements(stream: DataFrame, paths: StreamPaths, last_f: flo
             .join(kept, ["run_id", "trial", "logged_at"], "left")
             .withColumn("improving", F.coalesce("improving", F.lit(False)))
         )
-        out = cut_lineage(flagged.withColumn("bucket", _run_bucket(buckets)))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(result)
-        )
+        quality.replace_buckets(flagged.withColumn("bucket", _run_bucket(buckets)), result, buckets)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _start(writer, available_now)

@@ -23,8 +23,9 @@ def test_validation_rules_and_clean_set(spark, scratch):
     assert sorted_rows(result.clean, "user_id") == [(4,)]
     counts = {r.reason: r.rows for r in result.counts.collect()}
     assert counts == {"repeated_row": 1, "conflicting_key": 4, "bad_id": 1, "negative_spend": 1}
-    quality.write_validation(result, f"{scratch}/q", f"{scratch}/c")
-    assert spark.read.parquet(f"{scratch}/q").count() == 7
+    quality.write_validation(result, f"{scratch}/v")
+    assert quality.read_validation(spark, f"{scratch}/v", "quarantine").count() == 7
+    assert quality.read_validation(spark, f"{scratch}/v", "clean").count() == 1
 
 
 def test_upsert_is_order_free_and_idempotent(spark, scratch):
