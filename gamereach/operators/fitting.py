@@ -32,6 +32,9 @@ EXPLICIT_ITERATIONS = 20
 EXPLICIT_REG_PARAM = 0.01
 # Default number of training iterations.
 ITERATIONS = 50
+# Upper bound on item (game) blocks: the game side is a few hundred rows, and
+# more blocks than that only add communication.
+MAX_ITEM_BLOCKS = 32
 
 
 @dataclass
@@ -63,7 +66,18 @@ def als_input(ratings: DataFrame) -> DataFrame:
     )
 
 
-def estimator(settings: FitSettings, num_blocks: int) -> ALS:
+def default_blocks(spark) -> tuple[int, int]:
+    """User and item block counts from ``spark.sql.shuffle.partitions``.
+
+    A configured value rather than the cluster's core count, so a fit
+    repeats exactly on any cluster run with the same configuration.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    users = max(1, partitions)
+    return users, max(1, min(users, MAX_ITEM_BLOCKS))
+
+
+def estimator(settings: FitSettings, user_blocks: int, item_blocks: int) -> ALS:
     return ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -72,8 +86,8 @@ def estimator(settings: FitSettings, num_blocks: int) -> ALS:
         implicitPrefs=settings.implicit,
         nonnegative=settings.nonnegative,
         seed=settings.seed,
-        numUserBlocks=num_blocks,
-        numItemBlocks=num_blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=item_blocks,
         checkpointInterval=settings.checkpoint_interval,
         userCol="user_id",
         itemCol="game_id",
@@ -86,8 +100,11 @@ def fit(ratings: DataFrame, settings: FitSettings) -> ALSModel:
     """Fit one model; repeated rating rows each count, as separate observations."""
     spark = ratings.sparkSession
     checkpoint_root(spark)
-    blocks = settings.blocks or max(1, spark.sparkContext.defaultParallelism)
-    return estimator(settings, blocks).fit(als_input(ratings))
+    if settings.blocks:
+        user_blocks = item_blocks = settings.blocks
+    else:
+        user_blocks, item_blocks = default_blocks(spark)
+    return estimator(settings, user_blocks, item_blocks).fit(als_input(ratings))
 
 
 def to_factor_model(model: ALSModel) -> FactorModel:
