@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.operators.scoring import AUDIENCE_SIZE, positive_candidates, top_users_for_game
+from gamereach.operators.scoring import (
+    AUDIENCE_SIZE, POSITIVE_CANDIDATES_SQL, TOP_USERS_SQL, positive_candidates, top_users_for_game,
+)
 from gamereach.sources.factors import FactorModel
 
 AUDIENCE_COLUMNS = ["player", "game", "pred"]
@@ -52,3 +54,15 @@ def export_positive_candidates(activity: DataFrame, model: FactorModel, game_id:
 
 def read_audience(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*AUDIENCE_COLUMNS)
+
+
+# --- reference SQL (DuckDB) for the default game 1057 and k = 5000 ------------------
+
+EXPORTED_AUDIENCE_SQL = (
+    "SELECT CAST(user_id AS INTEGER) AS player, CAST(game_id AS INTEGER) AS game, "
+    f"prediction AS pred FROM ({TOP_USERS_SQL})"
+)
+EXPORTED_POSITIVE_CANDIDATES_SQL = (
+    "SELECT CAST(user_id AS INTEGER) AS player, CAST(game_id AS INTEGER) AS game, "
+    f"prediction AS pred FROM ({POSITIVE_CANDIDATES_SQL})"
+)

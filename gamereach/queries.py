@@ -238,6 +238,15 @@ def target_players_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pipeline_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the folder's activity, save the model, then load it and export the audience."""
+    model_path = work_path(spark, "trained-model")
+    training.train_model(table_path(data_dir, "activity"), MODE, QUICK_RANK, QUICK_REG_PARAM,
+                         QUICK_ALPHA, model_path, QUICK_ITERATIONS, SEED)
+    return audience.export_audience(load_model(spark, model_path), TARGET_GAME,
+                                    work_path(spark, "audience"), AUDIENCE_SIZE)
+
+
 def prediction_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump every scored label as text and return the lines written."""
     path = work_path(spark, "prediction-dump")

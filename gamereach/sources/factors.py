@@ -71,3 +71,11 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
 def load_model_tables(spark: SparkSession, user_path: str, game_path: str) -> FactorModel:
     """Load a model whose two sides live in separate Parquet locations."""
     return from_tables(spark.read.parquet(user_path), spark.read.parquet(game_path))
+
+
+# --- reference SQL (DuckDB): both sides of the model stored in a data folder --------
+
+MODEL_SIDES_SQL = (
+    "SELECT 'user' AS side, CAST(id AS INTEGER) AS id, features FROM user_factors "
+    "UNION ALL SELECT 'game', CAST(id AS INTEGER), features FROM game_factors"
+)
