@@ -151,14 +151,34 @@ def _exists(spark, path: str) -> bool:
     return fs.exists(p) and fs.exists(jvm_fs.Path(f"{path}/_SUCCESS"))
 
 
+# Target size of one bucket of a state table, used to suggest a bucket count.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+
+
+def suggest_buckets(spark, path: str, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
+    """A bucket count for a new state table fed from ``path``: a power of two, 4 to 8192.
+
+    The count is a property of the table: keep it for the table's lifetime.
+    """
+    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    p = jvm_fs.Path(path)
+    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+    wanted = max(1, -(-int(size) // bytes_per_bucket))
+    return min(8192, max(4, 1 << (wanted - 1).bit_length()))
+
+
 def write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool) -> None:
-    """Write ``df`` partitioned by its ``bucket`` column, one task per bucket.
+    """Write ``df`` partitioned by its ``bucket`` column with few files per bucket.
 
-    Without the repartition every task would write a file into every
-    bucket folder.  Size ``buckets`` so that one bucket fits a task
-    (roughly table size / 256 MB).
+    Rows are shuffled so that each writer task holds one slice of one
+    bucket: without that every task would write a file into every bucket
+    folder.  Each bucket is spread over ``shuffle.partitions / buckets``
+    tasks, so a large bucket is still written in parallel.
     """
-    writer = df.repartition(buckets, "bucket").write.mode("overwrite")
+    spark = df.sparkSession
+    per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // buckets)
+    slice_ = F.pmod(F.xxhash64(*KEY_COLUMNS, F.lit(7)), F.lit(per_bucket))
+    writer = df.repartition(buckets * per_bucket, "bucket", slice_).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("bucket").parquet(path)

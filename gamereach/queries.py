@@ -424,10 +424,11 @@ def upsert_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the activity table in two delivery batches, replaying the first, and read the state."""
     rows = _activity_rows(spark, data_dir)
     target = work_path(spark, "activity-state")
+    buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
     half = F.pmod(F.xxhash64(*ROW_COLUMNS), F.lit(2))
     first, second = rows.where(half == 0), rows.where(half == 1)
     for batch in (first, second, first):
-        quality.upsert_activity(batch, target)
+        quality.upsert_activity(batch, target, buckets)
     return quality.read_state(spark, target)
 
 
@@ -483,13 +484,15 @@ def stream_game_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream-upsert")
-    _run(streams.stream_activity_upsert(_activity_stream(spark, data_dir), paths))
+    buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
+    _run(streams.stream_activity_upsert(_activity_stream(spark, data_dir), paths, buckets))
     return quality.read_state(spark, paths.output)
 
 
 def stream_validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream-validate")
-    _run(streams.stream_validate_activity(_activity_stream(spark, data_dir), paths))
+    buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
+    _run(streams.stream_validate_activity(_activity_stream(spark, data_dir), paths, buckets))
     return streams.validation_output(spark, paths, "quarantine")
 
 
