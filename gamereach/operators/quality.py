@@ -177,7 +177,7 @@ def write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool) -> None
     """
     spark = df.sparkSession
     per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // buckets)
-    slice_ = F.pmod(F.xxhash64(*KEY_COLUMNS, F.lit(7)), F.lit(per_bucket))
+    slice_ = F.pmod(F.xxhash64(*df.columns), F.lit(per_bucket))
     writer = df.repartition(buckets * per_bucket, "bucket", slice_).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
