@@ -58,25 +58,27 @@ def ratings_by_mode(activity: DataFrame, action: str, mode: str, **segment) -> D
 
 
 def _rescaled(ratings: DataFrame, centre: str) -> DataFrame:
-    # One global aggregate (partial per task, one final row), then a
-    # broadcast of that single row: the statistics never grow with the data.
-    stats = ratings.agg(
-        F.min("rating").alias("_lo"), F.max("rating").alias("_hi"), F.avg("rating").alias("_mean")
-    )
-    joined = ratings.crossJoin(F.broadcast(stats))
-    span = F.col("_hi") - F.col("_lo")
-    scaled = F.when(span == 0.0, nan()).otherwise((F.col("rating") - F.col(centre)) / span)
-    return joined.select(*RATING_COLUMNS, scaled.alias("scaled"))
+    # The statistics are one scalar subquery: a global aggregation that each
+    # task pre-aggregates, evaluated once and shared by every row.
+    stats = ratings.select(
+        F.struct(
+            F.min("rating").alias("lo"), F.max("rating").alias("hi"), F.avg("rating").alias("mean")
+        ).alias("s")
+    ).scalar()
+    lo, hi = stats.getField("lo"), stats.getField("hi")
+    span = hi - lo
+    scaled = F.when(span == 0.0, nan()).otherwise((F.col("rating") - stats.getField(centre)) / span)
+    return ratings.select(*RATING_COLUMNS, scaled.alias("scaled"))
 
 
 def scale_mean_range(ratings: DataFrame) -> DataFrame:
     """(rating - mean) / (max - min) over all rows; NaN when the range is 0."""
-    return _rescaled(ratings, "_mean")
+    return _rescaled(ratings, "mean")
 
 
 def scale_min_max(ratings: DataFrame) -> DataFrame:
     """(rating - min) / (max - min) over all rows, so the values span 0 to 1."""
-    return _rescaled(ratings, "_lo")
+    return _rescaled(ratings, "lo")
 
 
 # --- reference SQL (DuckDB) for the default segment ---------------------------------

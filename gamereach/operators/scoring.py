@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -31,14 +31,14 @@ def _segment(activity: DataFrame, platform: int, area: str) -> DataFrame:
     return activity.where(in_segment(platform, area))
 
 
-def _game_row(model: FactorModel, game_id: int) -> DataFrame:
-    """At most one row ``g_features`` for the game: grouped by id, so the bound is proven."""
-    return (
-        model.games.where(F.col("id") == F.lit(game_id))
-        .groupBy("id")
-        .agg(F.first("features").alias("g_features"))
-        .select("g_features")
-    )
+def game_vector(model: FactorModel, game_id: int) -> Column:
+    """The game's factor vector as a scalar subquery (NULL when the game has no factors)."""
+    return model.games.where(F.col("id") == F.lit(game_id)).select(F.first("features")).scalar()
+
+
+def with_game_vector(df: DataFrame, model: FactorModel, game_id: int) -> DataFrame:
+    """Add ``g_features``, the game's vector, evaluated once as a scalar subquery."""
+    return df.withColumn("g_features", game_vector(model, game_id))
 
 
 def _games(model: FactorModel) -> DataFrame:
@@ -103,38 +103,73 @@ def positive_candidates(activity: DataFrame, model: FactorModel, game_id: int,
                         platform: int = TARGET_PLATFORM, area: str = TARGET_AREA,
                         rank: int | None = None) -> DataFrame:
     """Candidates for the game whose score is strictly above 0, without limit."""
-    cands = candidate_users(activity, game_id, platform, area)
-    scored = cands.join(_users(model), "user_id").crossJoin(
-        F.broadcast(_game_row(model, game_id))
-    )
+    cands = candidate_users(activity, game_id, platform, area).join(_users(model), "user_id")
+    cands = with_game_vector(cands, model, game_id)
     pred = dot("u_features", "g_features", rank)
-    return scored.select("user_id", "game_id", pred.alias("prediction")).where(
+    return cands.select("user_id", "game_id", pred.alias("prediction")).where(
         F.col("prediction") > 0.0
     )
 
 
+_CANDIDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("game_id", T.IntegerType()),
+        T.StructField("prediction", T.DoubleType()),
+    ]
+)
+
+
+def _positive_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray):
+    """A mapInPandas function scoring each player against every game in one matrix product.
+
+    Only pairs scoring above 0 for games the player does not play are emitted.
+    """
+    column_of = {int(g): j for j, g in enumerate(game_ids)}
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vecs = np.stack(pdf["u_features"].to_numpy()).astype(np.float64)
+            scores = _sequential_scores(vecs, game_vecs, np.float64)
+            keep = scores > 0.0
+            for i, played in enumerate(pdf["_played"].to_numpy()):
+                cols = [column_of[g] for g in played if g in column_of]
+                keep[i, cols] = False
+            rows, cols = np.nonzero(keep)
+            yield pd.DataFrame(
+                {
+                    "user_id": pdf["user_id"].to_numpy().astype(np.int64)[rows],
+                    "game_id": game_ids[cols].astype(np.int32),
+                    "prediction": scores[rows, cols],
+                }
+            )
+
+    return run
+
+
 def positive_candidates_all_games(activity: DataFrame, model: FactorModel,
                                   platform: int = TARGET_PLATFORM, area: str = TARGET_AREA,
                                   rank: int | None = None) -> DataFrame:
     """For every modelled game, the in-segment players not playing it who score above 0.
 
     A player who plays any in-segment game is a candidate for every other
-    game, so the work is: per player the set of in-segment games (bounded by
-    the game catalogue), joined to the player's factors, crossed with the
-    broadcast game side and filtered.  No pair set is ever anti-joined.
+    game.  Per player the set of in-segment games (bounded by the game
+    catalogue) is joined to the player's factors; each task then scores its
+    players against the whole, size-checked game side with one matrix
+    product per Arrow batch, summing products in the same order as the SQL
+    dot product, and emits only positive pairs for games not played.  No
+    player-game pair set is built as Spark rows or joined.
     """
     played = (
         _segment(activity, platform, area)
         .groupBy("user_id")
         .agg(F.collect_set("game_id").alias("_played"))
     )
-    crossed = played.join(_users(model), "user_id").crossJoin(_games(model))
-    pred = dot("u_features", "g_features", rank)
-    return (
-        crossed.where(~F.array_contains("_played", F.col("game_id")))
-        .select("user_id", F.col("game_id").cast("int").alias("game_id"), pred.alias("prediction"))
-        .where(F.col("prediction") > 0.0)
-    )
+    players = played.join(_users(model), "user_id")
+    game_ids, game_vecs = _local_game_matrix(model, rank)
+    return players.mapInPandas(_positive_unplayed(game_ids, game_vecs), _CANDIDATE_SCHEMA)
 
 
 def top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENCE_SIZE,
@@ -142,15 +177,18 @@ def top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENCE_SIZE,
     """The k players with the highest score for the game; ties go to the smaller id.
 
     ``orderBy(...).limit(k)`` plans as TakeOrderedAndProject: each task keeps
-    its own k best and only those reach the final merge.
+    its own k best and only those reach the final merge.  A game without
+    factors scores NULL everywhere and yields no rows.
     """
-    scored = _users(model).crossJoin(F.broadcast(_game_row(model, game_id)))
+    pred = dot("u_features", "g_features", rank)
     return (
-        scored.select(
+        with_game_vector(_users(model), model, game_id)
+        .select(
             F.col("user_id").cast("int").alias("user_id"),
             F.lit(game_id).cast("int").alias("game_id"),
-            dot("u_features", "g_features", rank).alias("prediction"),
+            pred.alias("prediction"),
         )
+        .where(F.col("prediction").isNotNull())
         .orderBy(F.col("prediction").desc(), F.col("user_id").asc())
         .limit(k)
     )
@@ -321,9 +359,7 @@ def approx_top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENC
     partial = partial_top_k_per_game(
         model, k, rank, games=(np.array([game_id]), vec), dtype=np.float32
     )
-    exact = partial.select("user_id").join(_users(model), "user_id").crossJoin(
-        F.broadcast(_game_row(model, game_id))
-    )
+    exact = with_game_vector(partial.select("user_id").join(_users(model), "user_id"), model, game_id)
     return (
         exact.select(
             F.col("user_id").cast("int").alias("user_id"),

@@ -308,7 +308,8 @@ def train_normalized_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quick_search() -> search.SearchSettings:
-    return search.SearchSettings(QUICK_TRIALS, QUICK_ITERATIONS, SEED, grid=QUICK_GRID)
+    return search.SearchSettings(QUICK_TRIALS, QUICK_ITERATIONS, SEED, grid=QUICK_GRID,
+                                 parallelism=QUICK_TRIALS)
 
 
 def search_global(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gamereach.functions import metrics as M
 from gamereach.functions.ratings import TARGET_AREA, TARGET_PLATFORM, in_segment, rating_for
 from gamereach.functions.scoring import dot
+from gamereach.operators.scoring import with_game_vector
 from gamereach.operators import quality
 from gamereach.operators.trials import improving_trials
 from gamereach.session import cut_lineage
@@ -188,12 +189,8 @@ def positive_candidates_view(spark: SparkSession, paths: StreamPaths, model: Fac
     players = status.groupBy("user_id").agg(F.max("plays").alias("plays")).where(
         F.col("plays") == 0
     )
-    game = (
-        model.games.where(F.col("id") == F.lit(game_id))
-        .groupBy("id").agg(F.first("features").alias("g_features")).select("g_features")
-    )
     users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("u_features"))
-    scored = players.join(users, "user_id").crossJoin(F.broadcast(game))
+    scored = with_game_vector(players.join(users, "user_id"), model, game_id)
     return scored.select(
         "user_id", F.lit(game_id).cast("int").alias("game_id"),
         dot("u_features", "g_features").alias("prediction"),
