@@ -341,25 +341,63 @@ def audience_all_games(model: FactorModel, k: int = AUDIENCE_SIZE,
     )
 
 
+_APPROX_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("u_features", T.ArrayType(T.FloatType())),
+    ]
+)
+
+
+def _float32_top_k(game_vec: np.ndarray, k: int):
+    """A mapInPandas function keeping each task's k best players by a float32 score.
+
+    The players' vectors travel with them, so the exact rescoring needs no
+    join back to the player table.
+    """
+    g = game_vec.astype(np.float32)
+
+    def run(batches):
+        best_scores = np.empty(0, dtype=np.float64)
+        best_ids = np.empty(0, dtype=np.int64)
+        best_vecs = np.empty((0, g.shape[0]), dtype=np.float32)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vecs = np.stack(pdf["features"].to_numpy()).astype(np.float32)
+            ids = pdf["id"].to_numpy().astype(np.int64)
+            scores = (vecs @ g).astype(np.float64)
+            all_scores = np.concatenate([best_scores, scores])
+            all_ids = np.concatenate([best_ids, ids])
+            all_vecs = np.concatenate([best_vecs, vecs])
+            order = np.argsort(-all_scores, kind="stable")[:k]
+            best_scores, best_ids, best_vecs = all_scores[order], all_ids[order], all_vecs[order]
+        if best_ids.size:
+            yield pd.DataFrame({"user_id": best_ids, "u_features": list(best_vecs)})
+
+    return run
+
+
 def approx_top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENCE_SIZE,
                               rank: int | None = None) -> DataFrame:
     """Nearly the k best players for one game, scoring most players only in single precision.
 
-    Each task ranks its players by a float32 score and keeps its k best;
-    only those candidates are rescored exactly in double precision and
-    merged.  Players whose float32 and double scores straddle the cut can be
-    swapped, so the result is near, not exact.
+    Each task ranks its players by a float32 score and keeps its k best,
+    with their vectors; only those candidates are rescored exactly in double
+    precision and merged (TakeOrderedAndProject).  Players whose float32 and
+    double scores straddle the cut can be swapped, so the result is near,
+    not exact.  The game's vector (one row) is read once on the driver.
     """
-    rows = model.games.where(F.col("id") == F.lit(game_id)).limit(2).collect()
+    rows = model.games.where(F.col("id") == F.lit(game_id)).limit(1).collect()
     if not rows:
         return model.users.sparkSession.createDataFrame(
             [], "user_id int, game_id int, prediction double"
         )
-    vec = np.array([list(rows[0]["features"])], dtype=np.float64)
-    partial = partial_top_k_per_game(
-        model, k, rank, games=(np.array([game_id]), vec), dtype=np.float32
+    vec = np.array(list(rows[0]["features"]), dtype=np.float64)
+    candidates = model.users.select("id", "features").mapInPandas(
+        _float32_top_k(vec, k), _APPROX_SCHEMA
     )
-    exact = with_game_vector(partial.select("user_id").join(_users(model), "user_id"), model, game_id)
+    exact = with_game_vector(candidates, model, game_id)
     return (
         exact.select(
             F.col("user_id").cast("int").alias("user_id"),
