@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamereach.functions import metrics as M
-from gamereach.functions.ratings import TARGET_AREA, TARGET_PLATFORM, in_segment, rating_for
+from gamereach.functions.ratings import in_segment, rating_for
 from gamereach.functions.scoring import dot
 from gamereach.operators.scoring import with_game_vector
 from gamereach.operators import quality
