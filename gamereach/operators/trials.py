@@ -43,15 +43,27 @@ def clean_trial_log(log: DataFrame) -> DataFrame:
     """One current row per (run_id, trial): the latest by ``logged_at``.
 
     Ties on ``logged_at`` keep the greater ``f`` (NaN and NULL lowest), then
-    the lexically smaller error.
+    the lexically smaller error (no error first), then the row that sorts
+    first column by column (NULL first), so the choice is always the same.
+    The choice is a
+    ``min_by`` over an ordering struct, so each task pre-aggregates its rows
+    and even a trial logged very many times is never gathered in one task.
     """
-    w = Window.partitionBy("run_id", "trial").orderBy(
-        F.col("logged_at").desc(),
-        is_number("f").cast("int").desc(),
-        number_or_null("f").desc_nulls_last(),
-        F.col("error").asc_nulls_first(),
+    f_rank = F.when(is_number("f"), -F.col("f")).otherwise(F.lit(float("inf")))
+    cols = [c for c in log.columns if c not in ("run_id", "trial")]
+    order = F.struct(
+        (-F.unix_micros("logged_at")).alias("t"),
+        f_rank.alias("f"),
+        F.col("error").alias("e"),
+        F.struct(*cols).alias("row"),
+    )
+    current = log.groupBy("run_id", "trial").agg(
+        F.min_by(F.struct(*cols), order).alias("_row")
+    )
+    return current.select(
+        *[F.col(f"_row.{c}").alias(c) if c not in ("run_id", "trial") else F.col(c)
+          for c in log.columns]
     )
-    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def improving_trials(log: DataFrame, last_f: float = 0.0,
@@ -349,10 +361,14 @@ def metrics_report_block(log: DataFrame) -> DataFrame:
 
 _F_NUMBER_SQL = "CASE WHEN isnan(f) THEN NULL ELSE f END"
 
+_REST_ORDER_SQL = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in LOG_COLUMNS if c not in ("run_id", "trial")
+)
 CURRENT_TRIALS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_id, trial "
     "ORDER BY logged_at DESC, CASE WHEN f IS NULL OR isnan(f) THEN 0 ELSE 1 END DESC, "
-    f"{_F_NUMBER_SQL} DESC NULLS LAST, error ASC NULLS FIRST) AS rn FROM trial_log) WHERE rn = 1"
+    f"{_F_NUMBER_SQL} DESC NULLS LAST, error ASC NULLS FIRST, {_REST_ORDER_SQL}) AS rn "
+    "FROM trial_log) WHERE rn = 1"
 )
 
 IMPROVING_TRIALS_SQL = (
