@@ -86,9 +86,10 @@ def improving_trials(log: DataFrame, last_f: float = 0.0,
     bars = bucket_best.withColumn("_bar_in", F.max("_bucket_best").over(before)).drop(
         "_bucket_best"
     )
-    within = Window.partitionBy("run_id", "_bucket").orderBy("logged_at", "trial").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    rest = [F.col(c).asc_nulls_first() for c in LOG_COLUMNS if c not in ("run_id", "trial", "logged_at")]
+    within = Window.partitionBy("run_id", "_bucket").orderBy(
+        "logged_at", "trial", *rest
+    ).rowsBetween(Window.unboundedPreceding, -1)
     replay = rows.join(bars, ["run_id", "_bucket"]).withColumn(
         "_bar",
         F.greatest(F.lit(float(last_f)), F.col("_bar_in"), F.max("_f").over(within)),
@@ -371,9 +372,12 @@ CURRENT_TRIALS_SQL = (
     "FROM trial_log) WHERE rn = 1"
 )
 
+_REPLAY_ORDER_SQL = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in LOG_COLUMNS if c not in ("run_id", "trial", "logged_at")
+)
 IMPROVING_TRIALS_SQL = (
     f"WITH x AS (SELECT *, {_F_NUMBER_SQL} AS fv FROM (SELECT DISTINCT * FROM trial_log)), "
-    "y AS (SELECT *, max(fv) OVER (PARTITION BY run_id ORDER BY logged_at, trial "
+    f"y AS (SELECT *, max(fv) OVER (PARTITION BY run_id ORDER BY logged_at, trial, {_REPLAY_ORDER_SQL} "
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bar FROM x) "
     "SELECT run_id, trial, rank, reg_param, alpha, f, logged_at FROM y "
     "WHERE fv IS NOT NULL AND fv > 0 AND (bar IS NULL OR fv > bar)"
