@@ -415,3 +415,44 @@ FAILED_TRIALS_SQL = (
     "regexp_replace(regexp_extract(error, '^([^\\r\\n]*)', 1), '\\s+$', '') AS error_head "
     f"FROM ({CURRENT_TRIALS_SQL}) WHERE error IS NOT NULL"
 )
+
+
+def _on_axis_sql(v: str, start: int, step: int, count: int) -> str:
+    i = f"round(({v} * 100.0 - {start}) / {step})"
+    return f"({i} >= 0 AND {i} <= {count - 1} AND abs({v} - ({start} + {step} * {i}) / 100.0) <= 1e-9)"
+
+
+def _on_grid_sql(grid: Grid) -> str:
+    return (
+        f"rank BETWEEN {grid.rank_lo} AND {grid.rank_hi} AND "
+        f"{_on_axis_sql('reg_param', grid.reg_start, grid.reg_step, grid.reg_count)} AND "
+        f"{_on_axis_sql('alpha', grid.alpha_start, grid.alpha_step, grid.alpha_count)}"
+    )
+
+
+def _same_sql(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN {a} IS NULL OR {b} IS NULL THEN {a} IS NULL AND {b} IS NULL "
+        f"WHEN isnan({a}) OR isnan({b}) THEN isnan({a}) AND isnan({b}) ELSE {a} = {b} END"
+    )
+
+
+_EXPECTED_F_SQL = (
+    "2 * CASE WHEN (precision + recall) = 0 THEN CAST('nan' AS DOUBLE) "
+    "ELSE (precision * recall) / (precision + recall) END"
+)
+
+TRIAL_LOG_FLAGS_SQL = (
+    "SELECT run_id, trial, logged_at, 'off_grid' AS reason FROM trial_log WHERE NOT (CASE "
+    f"WHEN search = 'findall' THEN {_on_grid_sql(GRIDS['global'])} "
+    f"WHEN search = 'findgame' THEN {_on_grid_sql(GRIDS['game'])} ELSE FALSE END) "
+    "UNION ALL SELECT run_id, trial, logged_at, 'bad_game' FROM trial_log "
+    "WHERE (search = 'findgame' AND game_id IS NULL) OR (search = 'findall' AND game_id IS NOT NULL) "
+    "UNION ALL SELECT run_id, trial, logged_at, 'inconsistent_metrics' FROM ("
+    f"SELECT *, {_EXPECTED_F_SQL} AS e FROM trial_log) WHERE error IS NULL AND (NOT "
+    f"({_same_sql('sensitivity', 'recall')}) OR NOT (CASE WHEN f IS NULL OR e IS NULL "
+    "THEN f IS NULL AND e IS NULL WHEN isnan(f) OR isnan(e) THEN isnan(f) AND isnan(e) "
+    "ELSE f = e OR abs(f - e) <= 1e-9 * greatest(abs(f), abs(e)) END)) "
+    "UNION ALL SELECT run_id, trial, logged_at, 'repeated_row' FROM "
+    "(SELECT *, count(*) AS n FROM trial_log GROUP BY ALL), range(1, CAST(n AS BIGINT))"
+)
