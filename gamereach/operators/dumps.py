@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions import metrics as M
-from gamereach.sources.dumps import DUMP_LINE, classify_lines
+from gamereach.sources.dumps import DUMP_LINE, classify_lines, parsed_lines
 
 PARSED_COLUMNS = ["dump_dir", "file", "user_id", "game_id", "prediction", "actual"]
 
@@ -44,8 +44,7 @@ def parse_prediction_dumps(dumps: DataFrame, quarantine_path: str | None = None)
 
 def dump_metrics(dumps: DataFrame) -> DataFrame:
     """Per dump folder: line count, confusion counts and the eight metrics."""
-    parsed = classify_lines(dumps).where(F.col("status") == F.lit("parsed"))
-    labelled = parsed.select(
+    labelled = parsed_lines(dumps).select(
         "dump_dir",
         M.outcome("actual", "prediction").alias("outcome"),
         F.col("actual").alias("rating"),
@@ -59,7 +58,7 @@ def dump_metrics(dumps: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 
-_TRIMMED_SQL = "regexp_replace(line, '\\s+$', '')"
+_TRIMMED_SQL = "rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 _FIELDS_SQL = ", ".join(
     f"try_cast(regexp_extract(t, '{DUMP_LINE}', {i}) AS {kind}) AS {name}"
     for i, (name, kind) in enumerate(
