@@ -72,10 +72,6 @@ def count_aggs(label: str = "outcome") -> list[Column]:
     ]
 
 
-def squared_error_sum(rating: str = "rating", prediction: str = "prediction") -> Column:
-    return F.sum(F.pow(F.col(rating) - F.col(prediction), 2))
-
-
 def mean_squared(rating: str = "rating", prediction: str = "prediction") -> Column:
     """Mean of (rating - prediction)^2; NaN when there is no row or a term is NaN."""
     return F.coalesce(F.avg(F.pow(F.col(rating) - F.col(prediction), 2)), nan())

@@ -51,11 +51,6 @@ class Validation:
 _ENTRIES = "array<struct<sink:string,reason:string>>"
 
 
-def flag_activity(activity: DataFrame) -> DataFrame:
-    """One row per (activity row or copy, broken rule), with ``reason``."""
-    return validate_activity(activity).flagged
-
-
 def _entries(sink: str, reason: str | None, times: Column, when: Column) -> Column:
     item = F.struct(F.lit(sink).alias("sink"), F.lit(reason).cast("string").alias("reason"))
     return F.when(when, F.array_repeat(item, times.cast("int"))).otherwise(

@@ -9,6 +9,7 @@ from tests.helpers import activity
 
 
 def _planted(spark):
+    # Two planted groups of players, made up for the test: each likes its own games.
     rows = [(u, g, 1.0 if u % 2 == g % 2 else 0.0, u % 5 == g % 5) for u in range(40) for g in range(10)]
     return spark.createDataFrame(rows, "user_id bigint, game_id int, rating double, held_out boolean")
 

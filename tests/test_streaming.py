@@ -29,6 +29,7 @@ def _run(query):
     assert query.exception() is None
 
 
+# Deliveries made up for the tests, with a repeat and a late row.
 FIRST = [(1, 1, 2, "港臺", 5, 8, 1, at(0)), (2, 1, 2, "港臺", None, 1, 1, at(0)),
          (3, 2, 1, "港臺", 5, 8, 1, at(0)), (1, 1, 2, "港臺", 5, 8, 1, at(0))]
 SECOND = [(1, 1, 2, "港臺", 2, 1, 1, at(-60)),  # late delivery with older totals

@@ -13,6 +13,7 @@ LOG_DDL = (
 NAN = float("nan")
 
 
+# Trial-log rows below are made up for the tests, including failures.
 def _row(run, trial, f, minute, error=None, search="findall", game=None, rank=5,
          reg=0.04, alpha=0.1, recall=0.5):
     metrics = [0.1, 0.5, 0.5, recall, 0.2, recall, 0.8, f]
