@@ -94,8 +94,18 @@ def predictions_vs_actuals(ratings: DataFrame, model: FactorModel,
 
 def score_pairs(activity: DataFrame, model: FactorModel, platform: int = TARGET_PLATFORM,
                 area: str = TARGET_AREA, rank: int | None = None) -> DataFrame:
-    """Score each distinct in-segment player-game pair the model knows."""
-    pairs = _segment(activity, platform, area).select("user_id", "game_id").distinct()
+    """Score each distinct in-segment player-game pair the model knows.
+
+    Pairs are shuffled once, by player: the distinct and the join with the
+    player factors both reuse that partitioning, instead of a shuffle by
+    (player, game) for the distinct and another by player for the join.
+    """
+    pairs = (
+        _segment(activity, platform, area)
+        .select("user_id", "game_id")
+        .repartition("user_id")
+        .distinct()
+    )
     return score_labels(pairs, model, rank).select("user_id", "game_id", "prediction")
 
 
