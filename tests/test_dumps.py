@@ -37,3 +37,28 @@ def test_dump_metrics(spark):
     assert (m.n, m.tp, m.fp, m.fn, m.tn) == (5, 2, 0, 1, 2)
     assert math.isnan(m.mse)
     assert m.precision == 1.0 and m.recall == 2 / 3 and m.fallout == 0.0
+
+
+def test_evaluation_dump_round_trips_to_the_same_metrics(spark, scratch):
+    from gamereach.operators import metrics
+    from gamereach.sources.dumps import read_dump_text
+    from gamereach.sources.factors import from_tables
+
+    # Labels and factors made up for the test; one score is NaN and one tiny.
+    users = spark.createDataFrame([(1, [1.0, 0.5]), (2, [0.25, -1.0]), (3, [float("nan"), 0.0]),
+                                   (4, [1e-6, 0.0])], "id bigint, features array<float>")
+    games = spark.createDataFrame([(10, [0.75, 0.5]), (11, [0.1, 0.3])], "id int, features array<float>")
+    labels = spark.createDataFrame(
+        [(u, g, float(r)) for u in (1, 2, 3, 4, 5) for g, r in ((10, 1), (11, 0), (12, 1))],
+        "user_id bigint, game_id int, rating double")
+    result = metrics.evaluate_model(labels, from_tables(users, games), f"{scratch}/dump")
+    direct = result.metrics.first()
+    lines = read_dump_text(spark, f"{scratch}/dump")
+    assert {r.dump_dir for r in lines.select("dump_dir").distinct().collect()} == {f"file:{scratch}/dump"}
+    again = dumps.dump_metrics(lines).first()
+    assert again.n == direct.n_scored == 8
+    for name in ("tp", "fp", "fn", "tn"):
+        assert again[name] == direct[name]
+    for name in ("mse", "accuracy", "precision", "recall", "f"):
+        a, b = again[name], direct[name]
+        assert (math.isnan(a) and math.isnan(b)) or a == b
