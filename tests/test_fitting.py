@@ -104,3 +104,56 @@ def test_fit_rejects_ids_beyond_32_bits(spark):
     bad = spark.createDataFrame([(2**40, 1, 1.0)], "user_id bigint, game_id int, rating double")
     with pytest.raises(Exception, match="user_id"):
         fitting.fit_implicit(bad, 2, 0.1, 1.0, iterations=1).userFactors.count()
+
+
+def _law_check(spark, folder, job, implicit: bool, rank: int, reg: float, alpha: float):
+    from gamereach import queries as q
+
+    sides = job(spark, folder).collect()
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in sides if r.side == "user"}
+    games = {r.id: np.array(r.features, dtype=np.float64) for r in sides if r.side == "game"}
+    ratings = q._labels(spark, folder, "training").collect()
+    assert set(users) == {r.user_id for r in ratings} and set(games) == {r.game_id for r in ratings}
+    by_user = {}
+    for r in ratings:
+        by_user.setdefault(r.user_id, []).append((r.game_id, r.rating))
+    ys = np.array(list(games.values()))
+    checked = 0
+    for u, mine in by_user.items():
+        a = ys.T @ ys if implicit else np.zeros((rank, rank))
+        b = np.zeros(rank)
+        count = 0
+        for g, r in mine:
+            y = games[g]
+            if implicit:
+                a += alpha * abs(r) * np.outer(y, y)
+                if r > 0:
+                    b += (1 + alpha * r) * y
+                    count += 1
+            else:
+                a += np.outer(y, y)
+                b += r * y
+                count += 1
+        if count == 0:
+            assert np.allclose(users[u], 0)
+            continue
+        a += reg * count * np.eye(rank)
+        expected = np.linalg.solve(a, b)
+        scale = max(np.abs(expected).max(), 1e-6)
+        assert np.abs(users[u] - expected).max() <= 1e-3 * scale + 1e-5
+        checked += 1
+    assert checked > 0
+
+
+def test_registered_implicit_fit_obeys_its_law(spark, data_root):
+    from gamereach import queries as q
+
+    _law_check(spark, str(data_root / "sf0.001"), q.fit_implicit, True,
+               q.QUICK_RANK, q.QUICK_REG_PARAM, q.QUICK_ALPHA)
+
+
+def test_registered_explicit_fit_obeys_its_law(spark, data_root):
+    from gamereach import queries as q
+
+    _law_check(spark, str(data_root / "sf0.001"), q.fit_explicit, False,
+               fitting.EXPLICIT_RANK, fitting.EXPLICIT_REG_PARAM, 0.0)
