@@ -157,3 +157,38 @@ def test_registered_explicit_fit_obeys_its_law(spark, data_root):
 
     _law_check(spark, str(data_root / "sf0.001"), q.fit_explicit, False,
                fitting.EXPLICIT_RANK, fitting.EXPLICIT_REG_PARAM, 0.0)
+
+
+def test_registered_nonnegative_fit_solves_its_constrained_problem(spark, data_root):
+    from gamereach import queries as q
+
+    folder = str(data_root / "sf0.001")
+    sides = q.fit_nonnegative(spark, folder).collect()
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in sides if r.side == "user"}
+    games = {r.id: np.array(r.features, dtype=np.float64) for r in sides if r.side == "game"}
+    assert all(len(v) == fitting.NONNEGATIVE_RANK for v in users.values())
+    assert min(v.min() for v in list(users.values()) + list(games.values())) >= 0
+    by_user = {}
+    for r in q._labels(spark, folder, "normal").collect():
+        if np.isfinite(r.rating):
+            by_user.setdefault(r.user_id, []).append((r.game_id, r.rating))
+    ys = np.array(list(games.values()))
+    alpha, reg, rank = fitting.NONNEGATIVE_ALPHA, fitting.NONNEGATIVE_REG_PARAM, fitting.NONNEGATIVE_RANK
+    for u, mine in by_user.items():
+        h = ys.T @ ys
+        c = np.zeros(rank)
+        positives = 0
+        for g, r in mine:
+            y = games[g]
+            h += alpha * abs(r) * np.outer(y, y)
+            if r > 0:
+                c += (1 + alpha * r) * y
+                positives += 1
+        h += reg * positives * np.eye(rank)
+        x = users[u]
+        grad = h @ x - c
+        scale = max(np.abs(c).max(), 1e-6)
+        # Optimality of min 1/2 x'Hx - c'x over x >= 0: zero gradient where x > 0,
+        # non-negative gradient where x = 0.
+        assert np.all(np.abs(grad[x > 1e-6]) <= 1e-3 * scale + 1e-4)
+        assert np.all(grad[x <= 1e-6] >= -1e-3 * scale - 1e-4)
