@@ -31,6 +31,11 @@ def _segment(activity: DataFrame, platform: int, area: str) -> DataFrame:
     return activity.where(in_segment(platform, area))
 
 
+def strictly_positive(c: str) -> Column:
+    """``c > 0`` as numbers compare: Spark orders NaN above every number, so NaN is excluded."""
+    return (F.col(c) > 0.0) & ~F.isnan(c)
+
+
 def game_vector(model: FactorModel, game_id: int) -> Column:
     """The game's factor vector as a scalar subquery (NULL when the game has no factors)."""
     return model.games.where(F.col("id") == F.lit(game_id)).select(F.first("features")).scalar()
@@ -117,7 +122,7 @@ def positive_candidates(activity: DataFrame, model: FactorModel, game_id: int,
     cands = with_game_vector(cands, model, game_id)
     pred = dot("u_features", "g_features", rank)
     return cands.select("user_id", "game_id", pred.alias("prediction")).where(
-        F.col("prediction") > 0.0
+        strictly_positive("prediction")
     )
 
 
@@ -459,7 +464,7 @@ TOP_USERS_SQL = (
 POSITIVE_CANDIDATES_SQL = (
     f"SELECT c.user_id, c.game_id, {DOT_SQL} AS prediction FROM ({CANDIDATE_USERS_SQL}) c "
     "JOIN user_factors u ON u.id = c.user_id JOIN game_factors g ON g.id = c.game_id "
-    f"WHERE {DOT_SQL} > 0"
+    f"WHERE {DOT_SQL} > 0 AND NOT isnan({DOT_SQL})"
 )
 
 POSITIVE_CANDIDATES_ALL_GAMES_SQL = (
@@ -469,7 +474,7 @@ POSITIVE_CANDIDATES_ALL_GAMES_SQL = (
     "JOIN user_factors u ON u.id = p.user_id CROSS JOIN game_factors g) "
     "SELECT pairs.user_id, CAST(pairs.game_id AS INTEGER) AS game_id, pairs.prediction FROM pairs "
     "ANTI JOIN seg ON seg.user_id = pairs.user_id AND seg.game_id = pairs.game_id "
-    "WHERE pairs.prediction > 0"
+    "WHERE pairs.prediction > 0 AND NOT isnan(pairs.prediction)"
 )
 
 AUDIENCE_ALL_GAMES_SQL = (

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gamereach.functions import metrics as M
 from gamereach.functions.ratings import in_segment, rating_for
 from gamereach.functions.scoring import dot
-from gamereach.operators.scoring import with_game_vector
+from gamereach.operators.scoring import strictly_positive, with_game_vector
 from gamereach.operators import quality
 from gamereach.operators.trials import improving_trials
 from gamereach.session import cut_lineage
@@ -194,7 +194,7 @@ def positive_candidates_view(spark: SparkSession, paths: StreamPaths, model: Fac
     return scored.select(
         "user_id", F.lit(game_id).cast("int").alias("game_id"),
         dot("u_features", "g_features").alias("prediction"),
-    ).where(F.col("prediction") > 0.0)
+    ).where(strictly_positive("prediction"))
 
 
 # --- trial improvements -------------------------------------------------------------

@@ -90,3 +90,13 @@ def test_unrolled_and_generic_dot_agree(spark, rank):
     model = _model(spark, USERS, GAMES)
     got = scoring.top_users_for_game(model, 44, 10, rank).collect()
     assert [r.prediction for r in got] == [1.0, 0.75, 0.75, 0.5, -0.75]
+
+
+def test_nan_scores_are_not_positive(spark):
+    # A damaged player vector, made up for the test.
+    model = _model(spark, {1: [float("nan"), 0.0], 2: [1.0, 1.0]}, {44: [1.0, 0.5], 45: [1.0, 1.0]})
+    act = activity(spark, [(1, 10, 2, "港臺", 1, 1, 1), (2, 10, 2, "港臺", 1, 1, 1)])
+    one = sorted(r.user_id for r in scoring.positive_candidates(act, model, 44).collect())
+    every = sorted(r.user_id for r in scoring.positive_candidates_all_games(act, model)
+                   .where("game_id = 44").collect())
+    assert one == every == [2]
