@@ -251,19 +251,21 @@ def _select_best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarra
     """The k best (score descending, then id ascending) of one column, best first.
 
     Exact under ties: every row scoring above the k-th score is kept, and
-    the rows tied at the k-th score are taken by ascending id.
+    the rows tied at the k-th score are taken by ascending id.  NaN ranks
+    above every number, as in Spark's ordering.
     """
-    n = scores.shape[0]
+    key = np.where(np.isnan(scores), np.inf, scores)
+    n = key.shape[0]
     if n > k:
-        part = np.argpartition(-scores, k - 1)[:k]
-        kth = scores[part].min()
-        above = np.nonzero(scores > kth)[0]
-        tied = np.nonzero(scores == kth)[0]
+        part = np.argpartition(-key, k - 1)[:k]
+        kth = key[part].min()
+        above = np.nonzero(key > kth)[0]
+        tied = np.nonzero(key == kth)[0]
         tied = tied[np.argsort(ids[tied], kind="stable")[: k - above.size]]
         cand = np.concatenate([above, tied])
     else:
         cand = np.arange(n)
-    order = np.lexsort((ids[cand], -scores[cand]))
+    order = np.lexsort((ids[cand], -key[cand]))
     chosen = cand[order]
     return scores[chosen], ids[chosen]
 
