@@ -194,7 +194,8 @@ def upsert_activity(batch: DataFrame, target_path: str, buckets: int = STATE_BUC
     if not _exists(spark, target_path):
         write_buckets(incoming, target_path, buckets, dynamic=False)
         return
-    touched = incoming.select("bucket").distinct()  # at most ``buckets`` rows
+    # At most ``buckets`` rows, from a hash of the raw keys (no second aggregation).
+    touched = batch.select(_bucket(buckets).alias("bucket")).distinct()
     current = spark.read.parquet(target_path).join(F.broadcast(touched), "bucket", "left_semi")
     merged = latest_per_key(current.select(*ROW_COLUMNS).unionByName(incoming.select(*ROW_COLUMNS)))
     replace_buckets(merged.withColumn("bucket", _bucket(buckets)), target_path, buckets)
