@@ -421,14 +421,22 @@ def validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.read_validation(spark, path, "quarantine")
 
 
+# Delivery time that splits the activity table into an earlier and a later delivery.
+DELIVERY_CUT = "2026-01-01 00:00:00"
+
+
 def upsert_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the activity table in two delivery batches, replaying the first, and read the state."""
+    """Merge the activity table as two deliveries and read the current state back.
+
+    The later deliveries are merged first and the earlier ones arrive
+    afterwards, as late rows; the later batch is then merged again, as a
+    replay after a restart would.  Together the batches hold every row.
+    """
     rows = _activity_rows(spark, data_dir)
     target = work_path(spark, "activity-state")
     buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
-    half = F.pmod(F.xxhash64(*ROW_COLUMNS), F.lit(2))
-    first, second = rows.where(half == 0), rows.where(half == 1)
-    for batch in (first, second, first):
+    later = F.col("updated_at") >= F.to_timestamp(F.lit(DELIVERY_CUT))
+    for batch in (rows.where(later), rows.where(~later), rows.where(later)):
         quality.upsert_activity(batch, target, buckets)
     return quality.read_state(spark, target)
 
