@@ -75,42 +75,54 @@ def _dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven job columns of activity, unchanged and unfiltered; fails clearly on a missing
+    or mistyped column.
+    """
     return _activity(spark, data_dir)
 
 
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity rows of mobile players in Hong Kong and Taiwan (exact match), all eight columns."""
     return ratings.segment_filter(_activity_rows(spark, data_dir))
 
 
 def ratings_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per in-segment row: 1.0 if the player spent money in the game, else 0.0."""
     return ratings.ratings_paid(_activity(spark, data_dir))
 
 
 def ratings_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per in-segment row: the raw spend (NULL as 0, refunds negative)."""
     return ratings.ratings_spend(_activity(spark, data_dir))
 
 
 def ratings_login_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per in-segment row: 1.0 with at least seven login days, else 0.0."""
     return ratings.ratings_login_days(_activity(spark, data_dir))
 
 
 def ratings_login_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per in-segment row: 1.0 with at least two logins, else 0.0."""
     return ratings.ratings_login_times(_activity(spark, data_dir))
 
 
 def ratings_log1p(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per in-segment row: ln(1 + spend), damping heavy spenders."""
     return ratings.ratings_log1p(_activity(spark, data_dir))
 
 
 def ratings_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings the training action uses in saving mode (paid flags)."""
     return ratings.ratings_by_mode(_activity(spark, data_dir), "training", MODE)
 
 
 def scale_mean_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-segment spend ratings centred on their mean and divided by their range."""
     return ratings.scale_mean_range(ratings.ratings_spend(_activity(spark, data_dir)))
 
 
 def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-segment spend ratings rescaled to span 0 to 1."""
     return ratings.scale_min_max(ratings.ratings_spend(_activity(spark, data_dir)))
 
 
@@ -118,43 +130,55 @@ def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players of the target game, any platform or market."""
     return scoring.game_players(_activity(spark, data_dir), TARGET_GAME)
 
 
 def candidate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-segment players of other games with no in-segment row for the target game."""
     return scoring.candidate_users(_activity(spark, data_dir), TARGET_GAME)
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's score for every distinct in-segment player-game pair it knows."""
     model = _model(spark, data_dir)
     return scoring.score_pairs(_activity(spark, data_dir), model, rank=model.rank)
 
 
 def predictions_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-segment paid rating next to the saved model's score for its pair."""
     return _scored(spark, data_dir)
 
 
 def outcome_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored in-segment rating labelled tp, fn, fp or tn at score 0.5."""
     return metrics.outcome_label(_scored(spark, data_dir))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives of the saved model over all scored ratings."""
     return metrics.confusion_counts(_scored(spark, data_dir))
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared difference between rating and score over all scored ratings."""
     return metrics.mean_squared_error(_scored(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight evaluation metrics of the saved model over all scored ratings."""
     return metrics.classification_metrics(_scored(spark, data_dir))
 
 
 def metrics_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, MSE, precision, recall and F1 of the saved model per game."""
     return metrics.metrics_by_game(_scored(spark, data_dir))
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all in-segment ratings with the saved model, dump them, and return counts and
+    metrics.
+    """
     model = _model(spark, data_dir)
     result = metrics.evaluate_model(
         _labels(spark, data_dir), model, work_path(spark, "evaluation-dump"), model.rank
@@ -163,32 +187,38 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-segment players and games the saved model cannot score, with their row counts."""
     return scoring.cold_start_report(_activity(spark, data_dir), _model(spark, data_dir))
 
 
 def top_users_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5,000 best-scoring modelled players for the target game."""
     model = _model(spark, data_dir)
     return scoring.top_users_for_game(model, TARGET_GAME, AUDIENCE_SIZE, model.rank)
 
 
 def positive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for the target game whose score is above 0, without limit."""
     model = _model(spark, data_dir)
     return scoring.positive_candidates(_activity(spark, data_dir), model, TARGET_GAME,
                                        rank=model.rank)
 
 
 def positive_candidates_all_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every modelled game, in-segment players not playing it who score above 0."""
     model = _model(spark, data_dir)
     return scoring.positive_candidates_all_games(_activity(spark, data_dir), model,
                                                  rank=model.rank)
 
 
 def audience_all_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each modelled game's 5,000 best-scoring players with their position."""
     model = _model(spark, data_dir)
     return scoring.audience_all_games(model, AUDIENCE_SIZE, model.rank)
 
 
 def approx_top_users_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the 5,000 best players for the target game, with most players scored in float32."""
     model = _model(spark, data_dir)
     return scoring.approx_top_users_for_game(model, TARGET_GAME, AUDIENCE_SIZE, model.rank)
 
@@ -204,20 +234,24 @@ def _saved_model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the folder's factor tables as a model and return both sides read back."""
     return load_model(spark, _saved_model_path(spark, data_dir)).sides()
 
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a saved model and return its player and game factors."""
     return load_model(spark, _saved_model_path(spark, data_dir)).sides()
 
 
 def export_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the target game's top 5,000 players from the saved model as one file, read back."""
     model = load_model(spark, _saved_model_path(spark, data_dir))
     return audience.export_audience(model, TARGET_GAME, work_path(spark, "audience"),
                                     AUDIENCE_SIZE)
 
 
 def export_positive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the target game's positive-scoring candidates as one file, read back."""
     model = load_model(spark, _saved_model_path(spark, data_dir))
     return audience.export_positive_candidates(
         _activity(spark, data_dir), model, TARGET_GAME, work_path(spark, "candidates")
@@ -260,14 +294,17 @@ def prediction_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paid rating with a repeatable 80/20 train or test side."""
     return splits.random_split(_labels(spark, data_dir), SEED)
 
 
 def game_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-game search rating; 20% of the target game's rows held out as test."""
     return splits.game_holdout_split(_labels(spark, data_dir, "findgame"), TARGET_GAME, SEED)
 
 
 def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 10% sample of the paid ratings, without replacement."""
     return splits.bernoulli_sample(_labels(spark, data_dir), SEED, 0.1)
 
 
@@ -275,22 +312,26 @@ def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implicit-feedback factors fitted to the in-segment paid ratings."""
     fitted = fitting.fit_implicit(_labels(spark, data_dir, "training"), QUICK_RANK,
                                   QUICK_REG_PARAM, QUICK_ALPHA, QUICK_ITERATIONS, SEED)
     return fitting.factor_sides(fitted)
 
 
 def fit_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nonnegative implicit factors (rank 60, 100 iterations) fitted to log-damped spend."""
     fitted = fitting.fit_nonnegative(_labels(spark, data_dir, "normal"), SEED)
     return fitting.factor_sides(fitted)
 
 
 def fit_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit least-squares factors (rank 30, 20 iterations) fitted to the paid ratings."""
     fitted = fitting.fit_explicit(_labels(spark, data_dir, "training"), SEED)
     return fitting.factor_sides(fitted)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all in-segment paid ratings, save the model, and return it read back."""
     return training.train_model(
         table_path(data_dir, "activity"), MODE, QUICK_RANK, QUICK_REG_PARAM, QUICK_ALPHA,
         work_path(spark, "trained-model"), QUICK_ITERATIONS, SEED,
@@ -298,6 +339,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_normalized_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nonnegative fit on log-damped spend, saved, and returned read back."""
     result = training.train_normalized_model(
         table_path(data_dir, "activity"), MODE, work_path(spark, "normalized-model"), SEED
     )
@@ -313,21 +355,25 @@ def _quick_search() -> search.SearchSettings:
 
 
 def search_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three trials of the global random search, judged on an 80/20 split of all ratings."""
     return search.search_global(_activity(spark, data_dir), MODE, _quick_search(), run_id=1,
                                 log_path=work_path(spark, "trial-log"))
 
 
 def search_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three trials of the per-game random search, judged on the target game's holdout."""
     return search.search_game(_activity(spark, data_dir), TARGET_GAME, MODE, _quick_search(),
                               run_id=1, log_path=work_path(spark, "trial-log"))
 
 
 def search_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three steps of the adaptive search from a low lambda."""
     return search.search_adaptive(_activity(spark, data_dir), MODE, max_steps=3, rank=8,
                                   iterations=5, start_lambda=0.01, seed=SEED)
 
 
 def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 on a training sample and on validation ratings, and their gap."""
     return search.generalization_gap(_activity(spark, data_dir), MODE, QUICK_RANK,
                                      QUICK_REG_PARAM, QUICK_ALPHA, QUICK_ITERATIONS, SEED)
 
@@ -337,6 +383,7 @@ def _first_global_run(log: DataFrame) -> DataFrame:
 
 
 def resume_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the first global run of the trial log with its next unlogged trials."""
     log = _log(spark, data_dir)
     runs = _first_global_run(log)
     mode_row = log.join(runs, "run_id").select("mode").first()
@@ -359,43 +406,53 @@ def trial_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per run and trial of the trial log."""
     return trials.clean_trial_log(_log(spark, data_dir))
 
 
 def improving_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, in logged order, the trials whose F1 beats every earlier one and 0."""
     return trials.improving_trials(_log(spark, data_dir), 0.0)
 
 
 def best_trial_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the current trial with the best numeric F1."""
     return trials.best_trial_per_run(_log(spark, data_dir))
 
 
 def trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best current trials per search kind, mode and judged game."""
     return trials.trial_leaderboard(_log(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: rows, trials, failures, undefined F1, re-logged trials and time span."""
     return trials.run_summary(_log(spark, data_dir))
 
 
 def failed_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials whose current row failed, with the first line of the error."""
     return trials.failed_trials(_log(spark, data_dir))
 
 
 def validate_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial-log rows that break a rule (off grid, bad game, inconsistent metrics, repeats)."""
     return trials.validate_trial_log(_log(spark, data_dir))
 
 
 def param_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global grid in shuffled trial order, minus trials logged for the first global run."""
     log = _log(spark, data_dir)
     return trials.param_candidates(spark, "global", SEED, log, _first_global_run(log))
 
 
 def trial_report_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful trial as a fixed-width search-log line."""
     return trials.trial_report_line(_log(spark, data_dir))
 
 
 def metrics_report_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful trial's metrics as a labelled text block."""
     return trials.metrics_report_block(_log(spark, data_dir))
 
 
@@ -403,12 +460,14 @@ def metrics_report_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_prediction_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed dump lines parsed into scored labels; malformed lines quarantined."""
     return dumps.parse_prediction_dumps(
         _dumps(spark, data_dir), work_path(spark, "dump-quarantine")
     ).parsed
 
 
 def dump_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and the eight metrics of every past evaluation dump."""
     return dumps.dump_metrics(_dumps(spark, data_dir))
 
 
@@ -416,6 +475,7 @@ def dump_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity rows that break a rule, with the rule; clean rows written beside them."""
     path = work_path(spark, "activity-validation")
     quality.write_validation(quality.validate_activity(_activity_rows(spark, data_dir)), path)
     return quality.read_validation(spark, path, "quarantine")
@@ -442,22 +502,27 @@ def upsert_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-segment player-game pairs with more than one row."""
     return quality.duplicate_pairs(_activity_rows(spark, data_dir))
 
 
 def segment_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market labels equal to the target only after Unicode and white-space normalization."""
     return quality.segment_label_audit(_activity(spark, data_dir))
 
 
 def game_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game: in-segment rows, players, payers, active players and total spend."""
     return quality.game_segment_summary(_activity(spark, data_dir))
 
 
 def approx_game_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players per game, within a few percent."""
     return approx.approx_game_players(_activity(spark, data_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of positive in-segment spend per game."""
     return approx.approx_spend_quantiles(_activity(spark, data_dir))
 
 
@@ -480,18 +545,23 @@ def _activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity into in-segment paid ratings appended to a Parquet sink; returns the
+    sink.
+    """
     paths = _paths(spark, "stream-ratings")
     _run(streams.stream_ratings(_activity_stream(spark, data_dir), MODE, paths))
     return spark.read.parquet(paths.output)
 
 
 def stream_game_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity into running distinct players per game; returns the final counts."""
     paths = _paths(spark, "stream-game-players")
     _run(streams.stream_game_players(_activity_stream(spark, data_dir), paths))
     return spark.read.parquet(paths.output)
 
 
 def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity deliveries into the current-state table; returns the state."""
     paths = _paths(spark, "stream-upsert")
     buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
     _run(streams.stream_activity_upsert(_activity_stream(spark, data_dir), paths, buckets))
@@ -499,6 +569,7 @@ def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity through validation; returns the quarantined rows with reasons."""
     paths = _paths(spark, "stream-validate")
     buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
     _run(streams.stream_validate_activity(_activity_stream(spark, data_dir), paths, buckets))
@@ -506,12 +577,14 @@ def stream_validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_positive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity and keep the target game's positive candidates; returns them."""
     paths = _paths(spark, "stream-candidates")
     _run(streams.stream_positive_candidates(_activity_stream(spark, data_dir), TARGET_GAME, paths))
     return streams.positive_candidates_view(spark, paths, _model(spark, data_dir), TARGET_GAME)
 
 
 def stream_trial_improvements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trial log and keep each run's improving trials; returns them."""
     paths = _paths(spark, "stream-improvements")
     log = read_table(spark, data_dir, "trial_log")
     stream = file_stream(spark, table_path(data_dir, "trial_log"), log.schema)
@@ -520,6 +593,7 @@ def stream_trial_improvements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dump_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream dump lines into per-dump partial counts; returns the metrics per dump folder."""
     paths = _paths(spark, "stream-dump-metrics")
     lines = read_table(spark, data_dir, "prediction_dumps")
     stream = file_stream(spark, table_path(data_dir, "prediction_dumps"), lines.schema)
