@@ -140,7 +140,8 @@ def _positive_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray):
 
     Only pairs scoring above 0 for games the player does not play are emitted.
     """
-    column_of = {int(g): j for j, g in enumerate(game_ids)}
+    order = np.argsort(game_ids, kind="stable")
+    sorted_ids = game_ids[order]
 
     def run(batches):
         for pdf in batches:
@@ -149,9 +150,14 @@ def _positive_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray):
             vecs = np.stack(pdf["u_features"].to_numpy()).astype(np.float64)
             scores = _sequential_scores(vecs, game_vecs, np.float64)
             keep = scores > 0.0
-            for i, played in enumerate(pdf["_played"].to_numpy()):
-                cols = [column_of[g] for g in played if g in column_of]
-                keep[i, cols] = False
+            played = pdf["_played"].to_numpy()
+            lengths = np.fromiter((len(p) for p in played), dtype=np.int64, count=len(played))
+            if lengths.sum():
+                flat = np.concatenate([np.asarray(p, dtype=np.int64) for p in played])
+                owner = np.repeat(np.arange(len(played)), lengths)
+                pos = np.minimum(np.searchsorted(sorted_ids, flat), len(sorted_ids) - 1)
+                known = sorted_ids[pos] == flat
+                keep[owner[known], order[pos[known]]] = False
             rows, cols = np.nonzero(keep)
             yield pd.DataFrame(
                 {
