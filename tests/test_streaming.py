@@ -127,3 +127,16 @@ def test_stream_positive_candidates_drop_new_players(spark, scratch):
     _drop_file(activity(spark, [(1, 44, 2, "港臺", 0, 0, 0)]), src, "b")
     _run(jobs.stream_positive_candidates(file_stream(spark, src, schema), 44, paths))
     assert [r.user_id for r in jobs.positive_candidates_view(spark, paths, model, 44).collect()] == [2]
+
+
+def test_stream_game_players_keeps_state_across_restarts(spark, scratch):
+    src, paths = _source(spark, scratch), _paths(scratch)
+    schema = spark.createDataFrame([], ACTIVITY_DDL).schema
+    _run(jobs.stream_game_players(file_stream(spark, src, schema), paths))
+    _drop_file(activity(spark, SECOND), src, "b")
+    _run(jobs.stream_game_players(file_stream(spark, src, schema), paths))
+    got = dict(sorted_rows(spark.read.parquet(paths.output)))
+    everything = activity(spark, FIRST + SECOND)
+    expected = dict(sorted_rows(everything.groupBy("game_id").agg(
+        F.countDistinct("user_id").alias("players"))))
+    assert got == expected == {1: 2, 2: 2}
