@@ -39,3 +39,31 @@ def test_metric_laws(spark, pairs):
     if not math.isnan(m.fallout):
         assert abs(m.fallout + m.specificity - 1.0) < 1e-12
     assert (m.recall == m.sensitivity) or (math.isnan(m.recall) and math.isnan(m.sensitivity))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=0, max_value=2**31), st.integers(1, 5), st.integers(1, 7),
+       st.integers(1, 6))
+def test_grid_numbering_is_a_permutation(spark, seed, ranks, lambdas, alphas):
+    from pyspark.sql import functions as F
+
+    from gamereach.operators.trials import Grid, grid_candidates
+
+    grid = Grid(2, 1 + ranks, 1, 3, lambdas, 10, 1, alphas)
+    df = grid_candidates(spark, grid, seed)
+    n = ranks * lambdas * alphas
+    stats = df.agg(F.count("*").alias("rows"), F.countDistinct("trial").alias("trials"),
+                   F.min("trial").alias("lo"), F.max("trial").alias("hi"),
+                   F.countDistinct("rank", "reg_param", "alpha").alias("combos")).first()
+    assert tuple(stats) == (n, n, 1, n, n)
+
+
+def test_suggested_buckets_are_bounded_powers_of_two(spark, scratch):
+    from gamereach.operators.quality import suggest_buckets
+
+    spark.range(1000).write.parquet(f"{scratch}/t")
+    small = suggest_buckets(spark, f"{scratch}/t")
+    assert small == 4
+    assert suggest_buckets(spark, f"{scratch}/t", bytes_per_bucket=100) & (
+        suggest_buckets(spark, f"{scratch}/t", bytes_per_bucket=100) - 1) == 0
+    assert suggest_buckets(spark, f"{scratch}/t", bytes_per_bucket=1) == 8192
