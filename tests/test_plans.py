@@ -38,3 +38,13 @@ def test_candidates_need_one_shuffle_keyed_by_player(spark, folder):
     plan = _plan(q.candidate_users(spark, folder))
     assert plan.count("Exchange hashpartitioning(user_id") == 1
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    q.top_users_for_game, q.positive_candidates, q.positive_candidates_all_games,
+    q.audience_all_games, q.approx_top_users_for_game, q.scale_mean_range, q.score_pairs,
+    q.cold_start_report, q.evaluate_model, q.validate_activity, q.duplicate_pairs,
+])
+def test_no_cartesian_products(spark, folder, job):
+    plan = _plan(job(spark, folder))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
