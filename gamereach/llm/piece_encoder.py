@@ -18,7 +18,9 @@ import pyarrow as pa
 from gamereach.llm.text_bytes import SLICE_BYTES, SPACE, column_bytes, ranges, span_hashes
 
 #: Pieces remembered by a Python worker, about 40 bytes each.
-REMEMBERED_PIECES = 2_000_000
+REMEMBERED_PIECES = 5_000_000
+#: New pieces are merged into the large table once there are so many.
+NEW_PIECES = 200_000
 #: How the byte-level alphabet writes the ASCII white-space bytes.
 SPACE_SIGNS = {chr(256 + b) for b in (9, 10, 11, 12, 13, 32)}
 
@@ -40,6 +42,12 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return SPACE[data] & (visible | two | three | four)
 
 
+def _merged(table: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of sorted hashes and their numbers in one."""
+    at = np.searchsorted(table[0], new[0])
+    return np.insert(table[0], at, new[0]), np.insert(table[1], at, new[1])
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer file and remembers the pieces it has seen.
 
@@ -66,66 +74,89 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+        """Start with no pieces: sorted hashes and numbers of older and newer ones, and the ids of each number."""
+        self.tables = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))] * 2
+        self.bounds, self.known = np.zeros(1 << 16, np.int64), 0
+        self.ids = np.zeros(1 << 18, np.uint32)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, encoded on its own."""
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(
             [t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
 
-    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, pieces: list[bytes], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, one after the other, and each piece's number of ids.
 
-        Pieces of one white-space byte and one word are encoded many at a
-        time; each begins at a token that starts with white space.
+        ``plain`` marks pieces of one white-space byte and one word.  They are
+        encoded many at a time: each begins at a token that starts with white
+        space.
         """
-        counts, ids = np.zeros(len(pieces), np.int32), [None] * len(pieces)
-        plain = [i for i, p in enumerate(pieces) if SPACE[p[0]] and 32 < p[-1] < 127
-                 and len(words := p.split()) == 1 and len(words[0]) == len(p) - 1]
-        for low in range(0, len(plain), 1000):
-            some = plain[low : low + 1000]
-            together = self.encode([b"".join(pieces[i] for i in some)])[0]
-            at = np.flatnonzero(self.leads[together])
+        counts, order, ids, rest = np.zeros(len(pieces), np.int64), [], [], [np.flatnonzero(~plain)]
+        together = np.flatnonzero(plain)
+        for low in range(0, len(together), 1000):
+            some = together[low : low + 1000]
+            own = self.encode([b"".join(pieces[i] for i in some.tolist())])[0]
+            at = np.flatnonzero(self.leads[own])
             if len(at) == len(some) and at[0] == 0:
-                for i, own in zip(some, np.split(together, at[1:]), strict=True):
-                    ids[i] = own
-        rest = [i for i, x in enumerate(ids) if x is None]
-        for low in range(0, len(rest), 1000):
-            some = rest[low : low + 1000]
-            for i, own in zip(some, self.encode([pieces[i] for i in some]), strict=True):
-                ids[i] = own
-        counts[:] = [len(x) for x in ids]
-        return np.concatenate(ids) if ids else np.zeros(0, np.uint32), counts
-
-    def learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
+                counts[some] = np.diff(at, append=len(own))
+                order.append(some)
+                ids.append(own)
+            else:
+                rest.append(some)
+        alone = np.concatenate(rest)
+        for low in range(0, len(alone), 1000):
+            some = alone[low : low + 1000]
+            own = self.encode([pieces[i] for i in some.tolist()])
+            counts[some] = [len(x) for x in own]
+            order.append(some)
+            ids.extend(own)
+        begin, done = np.zeros(len(pieces), np.int64), np.concatenate(order)
+        begin[done] = np.cumsum(counts[done]) - counts[done]
+        return np.concatenate(ids)[ranges(begin, counts)], counts
+
+    def learn(self, keys: np.ndarray, pieces: list[bytes], plain: np.ndarray) -> None:
         """Encode new pieces and remember them; ``keys`` are sorted."""
-        ids, counts = self.encode_pieces(pieces)
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.zeros(max(len(ids), self.used), np.uint32)])
-        self.ids[self.used : self.used + len(ids)] = ids
-        at = np.searchsorted(self.keys, keys)
-        self.begin = np.insert(self.begin, at, self.used + np.cumsum(counts) - counts)
-        self.count = np.insert(self.count, at, counts)
-        self.keys = np.insert(self.keys, at, keys)
-        self.used += len(ids)
+        ids, counts = self.encode_pieces(pieces, plain)
+        used, known = int(self.bounds[self.known]), self.known + len(keys)
+        if used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:used], np.zeros(max(len(ids), used), np.uint32)])
+        if known >= len(self.bounds):
+            self.bounds = np.concatenate([self.bounds, np.zeros(max(known + 1 - len(self.bounds), len(self.bounds)), np.int64)])
+        self.ids[used : used + len(ids)] = ids
+        self.bounds[self.known + 1 : known + 1] = used + np.cumsum(counts)
+        new = _merged(self.tables[1], (keys, np.arange(self.known, known, dtype=np.int32)))
+        self.known = known
+        if len(new[0]) > NEW_PIECES:
+            self.tables[0], new = _merged(self.tables[0], new), (np.zeros(0, np.uint64), np.zeros(0, np.int32))
+        self.tables[1] = new
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of some pieces; -1 for new ones."""
+        out = np.full(len(keys), -1, np.int32)
+        for known, numbers in self.tables:
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                out = np.where(known[at] == keys, numbers[at], out)
+        return out
 
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the remembered ids of each piece of ``data`` lie, and the first piece of each row."""
+        """The number under which each piece of ``data`` is remembered, and the first piece of each row."""
         begins = cuts(data)
         begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(begins)
         distinct, first, which = np.unique(span_hashes(data, starts), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED_PIECES:
+        if self.known > REMEMBERED_PIECES:
             self.forget()
-        at = np.searchsorted(self.keys, distinct)
-        known = at < len(self.keys)
-        known[known] = self.keys[at[known]] == distinct[known]
-        if not known.all():
-            ends, raw = np.append(starts[1:], len(data)), data.tobytes()
-            self.learn(distinct[~known], [raw[starts[i] : ends[i]] for i in first[~known]])
-            at = np.searchsorted(self.keys, distinct)
-        return at[which], np.searchsorted(starts, offsets)
+        numbers = self.find(distinct)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            begin, end = starts[first[new]], np.append(starts, len(data))[first[new] + 1]
+            spaces = np.concatenate([[0], np.cumsum(SPACE[data], dtype=np.int32)])
+            plain = SPACE[data[begin]] & (spaces[end] - spaces[begin] == 1) & (data[end - 1] > 32) & (data[end - 1] < 127)
+            raw = data.tobytes()
+            numbers[new] = np.arange(self.known, self.known + len(new))
+            self.learn(distinct[new], [raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], plain)
+        return numbers[which], np.searchsorted(starts, offsets)
 
     def parts(self, column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Cut a column into parts of about ``limit`` bytes: first row, bytes, and offsets of its rows.
@@ -159,7 +190,7 @@ class PieceEncoder:
             rows = len(offsets) - 1
             if self.by_piece:
                 at, first = self.pieces(data, offsets)
-                sums = np.concatenate([[0], np.cumsum(self.count[at], dtype=np.int64)])
+                sums = np.concatenate([[0], np.cumsum(self.bounds[at + 1] - self.bounds[at])])
                 out[low : low + rows] += sums[first[1:]] - sums[first[:-1]]
             else:
                 raw = data.tobytes()
@@ -171,9 +202,9 @@ class PieceEncoder:
         for low, data, offsets in self.parts(column):
             if self.by_piece:
                 at, first = self.pieces(data, offsets)
-                counts = self.count[at]
-                sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-                yield low, self.ids[ranges(self.begin[at], counts)], sums[first[1:]] - sums[first[:-1]]
+                counts = self.bounds[at + 1] - self.bounds[at]
+                sums = np.concatenate([[0], np.cumsum(counts)])
+                yield low, self.ids[ranges(self.bounds[at], counts)], sums[first[1:]] - sums[first[:-1]]
             else:
                 raw = data.tobytes()
                 own = self.encode([raw[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
