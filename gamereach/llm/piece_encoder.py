@@ -21,6 +21,8 @@ from gamereach.llm.text_bytes import SLICE_BYTES, SPACE, column_bytes, ranges, s
 REMEMBERED_PIECES = 5_000_000
 #: New pieces are merged into the large table once there are so many.
 NEW_PIECES = 200_000
+#: Pieces encoded as one text; the library is slower on longer ones.
+ENCODED_TOGETHER = 200
 #: How the byte-level alphabet writes the ASCII white-space bytes.
 SPACE_SIGNS = {chr(256 + b) for b in (9, 10, 11, 12, 13, 32)}
 
@@ -93,8 +95,8 @@ class PieceEncoder:
         """
         counts, order, ids, rest = np.zeros(len(pieces), np.int64), [], [], [np.flatnonzero(~plain)]
         together = np.flatnonzero(plain)
-        for low in range(0, len(together), 1000):
-            some = together[low : low + 1000]
+        for low in range(0, len(together), ENCODED_TOGETHER):
+            some = together[low : low + ENCODED_TOGETHER]
             own = self.encode([b"".join(pieces[i] for i in some.tolist())])[0]
             at = np.flatnonzero(self.leads[own])
             if len(at) == len(some) and at[0] == 0:
