@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gamereach.llm.text_bytes import column_bytes, row_slices
 
 PACKED = "shard int, known boolean, doc_ids binary, lengths binary, records binary"
+PACKED_ARROW = pa.schema([("shard", pa.int32()), ("known", pa.bool_()), ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("records", pa.binary())])
 #: Text whose keys are packed together.
 PACK_BYTES = 8 << 20
 
@@ -86,13 +87,23 @@ def runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.repeat(np.diff(at, append=len(key)), np.diff(at, append=len(key)))
 
 
-def by_document(doc: np.ndarray, key: np.ndarray) -> pa.Table:
-    """Keys of each document as one row."""
-    order = np.argsort(doc, kind="stable")
-    doc, key = doc[order], key[order]
-    first = np.flatnonzero(runs(doc)[0])
-    offsets = np.append(first, len(doc)).astype(np.int32)
-    return pa.table({"doc_id": pa.array(doc[first]), "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(key.view(np.int64)))})
+def to_documents(doc: np.ndarray, record: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """Send what a shard found out about documents to the shards of their ids."""
+    yield from packed_rows((doc % shards).astype(np.int32), doc, np.ascontiguousarray(record), True)
+
+
+def keys_by_document(found: DataFrame) -> DataFrame:
+    """Collect the keys that all shards found for a document: ``doc_id`` and ``keys``."""
+
+    def collected(table: pa.Table) -> pa.Table:
+        doc, record, _ = unpacked(table, 8)
+        order = np.argsort(doc, kind="stable")
+        doc, key = doc[order], np.ascontiguousarray(record[order]).view(np.int64).reshape(-1)
+        first = np.flatnonzero(runs(doc)[0])
+        offsets = pa.array(np.append(first, len(doc)).astype(np.int32))
+        return pa.table({"doc_id": doc[first], "keys": pa.ListArray.from_arrays(offsets, pa.array(key))})
+
+    return found.groupBy("shard").applyInArrow(collected, "doc_id long, keys array<long>")
 
 
 def held_by_smaller(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -129,11 +140,10 @@ def earlier_keys(docs: DataFrame, keys: Keys, judge: Callable[[np.ndarray, np.nd
         doc, record, known = unpacked(table, 8)
         key, out = np.ascontiguousarray(record).view(np.uint64).reshape(-1), known.copy()
         out[~known] = judge(doc[~known], key[~known])
-        return by_document(doc[out], key[out])
+        return pa.Table.from_batches(to_documents(doc[out], record[out], shards), PACKED_ARROW)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(pack, PACKED)
-    found = rows.groupBy("shard").applyInArrow(judged, "doc_id long, keys array<long>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    return keys_by_document(rows.groupBy("shard").applyInArrow(judged, PACKED))
 
 
 def shared_counts(docs: DataFrame, keys: Keys) -> DataFrame:
@@ -162,8 +172,14 @@ def shared_counts(docs: DataFrame, keys: Keys) -> DataFrame:
         order = np.argsort(own, kind="stable")
         shared = runs(own[order])[1] > 1
         owner, count = np.unique(doc[~known][order][shared], return_counts=True)
-        return pa.table({"doc_id": np.concatenate([doc[known], owner]), "n": np.concatenate([counted, count]).astype(np.int64)})
+        found = np.concatenate([counted, count.astype(np.uint32)]).view(np.uint8).reshape(-1, 4)
+        return pa.Table.from_batches(to_documents(np.concatenate([doc[known], owner]), found, shards), PACKED_ARROW)
+
+    def summed(table: pa.Table) -> pa.Table:
+        doc, record, _ = unpacked(table, 4)
+        owner, which = np.unique(doc, return_inverse=True)
+        total = np.bincount(which, np.ascontiguousarray(record).view(np.uint32).reshape(-1), len(owner))
+        return pa.table({"doc_id": owner, "n_shared": total.astype(np.int64)})
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(pack, PACKED)
-    found = rows.groupBy("shard").applyInArrow(judged, "doc_id long, n long")
-    return found.groupBy("doc_id").agg(F.sum("n").alias("n_shared"))
+    return rows.groupBy("shard").applyInArrow(judged, PACKED).groupBy("shard").applyInArrow(summed, "doc_id long, n_shared long")
