@@ -10,9 +10,10 @@ judged without being moved:
 2.  Blocks are compared by hashes.  One that a smaller ``doc_id`` holds as a whole
     goes as a whole.  Most others have a gram that no other document has, and stay.
 3.  Only blocks that differ around a shared gram, at the edges of repeated
-    text, have their suffixes sorted: sampled splitters deal them out by their
-    leading bytes, each bucket is sorted in memory by multikey quicksort, and
-    runs of equal suffixes are compared across the buckets' boundaries.
+    text, have their suffixes sorted: sampled splitters deal the blocks out by
+    their gram, each bucket sorts the suffixes in memory by multikey quicksort,
+    and those of grams that go on in the next bucket are compared across the
+    boundary.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 
 from gamereach.llm.chunk_dedup import without
 from gamereach.llm.line_dedup import with_keys
-from gamereach.llm.shared_keys import PACKED, by_document, document_batches, packed_rows, runs, shard_count, unpacked
+from gamereach.llm.shared_keys import PACKED, PACKED_ARROW, document_batches, keys_by_document, packed_rows, runs, shard_count, to_documents, unpacked
 from gamereach.llm.text_bytes import BYTE_VALUES, column_bytes, mix, powers, ranges, row_slices
 from gamereach.session import cut_lineage
 
 GRAM = 16
+#: Blocks whose suffixes are sorted together, about 2 KB each in memory, unless one gram has more.
+SORTED_BLOCKS = 10_000
 _INVERSE = np.uint64(pow(int(powers(2)[1]), -1, 1 << 64))
 _inverse = np.ones(1, np.uint64)
 #: Blocks are told apart by 48 bits among those with the same gram.
@@ -47,12 +50,12 @@ def inverse_powers(n: int) -> np.ndarray:
 
 
 class Blocks:
-    """The blocks of some texts, in order: their first passages, numbers of passages, grams and hashes."""
+    """The blocks of some texts, in order: their first passages, numbers of passages, places of their grams, grams and hashes."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         n = len(data)
         self.length = length
-        self.start = self.count = np.zeros(0, np.int64)
+        self.start = self.count = self.place = np.zeros(0, np.int64)
         self.gram = self.key = np.zeros(0, np.uint64)
         self.first = np.zeros(len(offsets), np.int64)
         if n < length:
@@ -81,7 +84,8 @@ class Blocks:
         count = np.diff(begin, append=len(owner))
         real = whole[begin]
         self.start, self.count = begin[real], count[real]
-        self.gram = grams[owner[self.start]]
+        self.place = owner[self.start]
+        self.gram = grams[self.place]
         self.key = (self.hashes(self.start, self.count + length - 1) + self.count.astype(np.uint64)) & BLOCK_BITS
         self.first = np.searchsorted(self.start, offsets)
 
@@ -157,11 +161,11 @@ def judge_blocks(docs: DataFrame, length: int) -> DataFrame:
             several &= np.add.reduceat(new_key.astype(np.int64), at) > 1
             compare[:fresh] = several[which] & ~held[:fresh]
         out = held | compare
-        return by_document(doc[out], (key[out] << np.uint64(1)) | compare[out].astype(np.uint64))
+        found = (key[out] << np.uint64(1)) | compare[out].astype(np.uint64)
+        return pa.Table.from_batches(to_documents(doc[out], found.view(np.uint8).reshape(-1, 8), shards), PACKED_ARROW)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(pack, PACKED)
-    judged_rows = rows.groupBy("shard").applyInArrow(judged, "doc_id long, keys array<long>")
-    return judged_rows.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    return keys_by_document(rows.groupBy("shard").applyInArrow(judged, PACKED))
 
 
 def compare_suffixes(docs: DataFrame, judged: DataFrame, length: int) -> DataFrame:
@@ -177,64 +181,73 @@ def compare_suffixes(docs: DataFrame, judged: DataFrame, length: int) -> DataFra
             for low, high in row_slices(offsets):
                 own, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
                 blocks = Blocks(own, at, length)
-                raw, ids, out = own.tobytes(), [], []
+                raw, ids, grams, out = own.tobytes(), [], [], []
                 for i in range(high - low):
                     a, b = blocks.first[i], blocks.first[i + 1]
                     wanted = np.array(batch.column("keys")[low + i].values, np.int64).view(np.uint64) >> np.uint64(1)
                     for k in np.flatnonzero(np.isin(blocks.key[a:b], wanted)) + a:
                         ids.append(batch.column("doc_id")[low + i].as_py())
+                        grams.append(raw[blocks.place[k] : blocks.place[k] + GRAM])
                         out.append(raw[blocks.start[k] : blocks.start[k] + blocks.count[k] + length - 1])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.binary())], ["doc_id", "bytes"])
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = column_bytes(batch.column("bytes"))
-            counts = np.diff(offsets) - length + 1
-            at = ranges(offsets[:-1], counts)
-            for part in np.array_split(at, len(at) // 100_000 + 1):
-                rows = np.searchsorted(offsets, part, side="right") - 1
-                text = np.lib.stride_tricks.sliding_window_view(data, length)[part] if len(part) else np.zeros(0, np.uint8)
-                limits = np.arange(len(part) + 1, dtype=np.int32) * length
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(rows)),
-                    pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(limits), pa.py_buffer(np.ascontiguousarray(text))]),
-                ], ["doc_id", "suffix"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(grams, pa.binary()), pa.array(out, pa.binary())], ["doc_id", "gram", "bytes"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        doc = np.array(table.column("doc_id"), np.int64)
-        data, offsets = column_bytes(table.column("suffix").chunk(0))
-        text = data[offsets[0] : offsets[-1]].reshape(-1, length)
-        by_id = np.argsort(doc, kind="stable")
-        wide = np.zeros((len(doc), -(-length // 8) * 8), np.uint8)
-        wide[:, :length] = text[by_id]
-        order = by_id[multikey_order(wide.view(">u8").astype(np.uint64))]
-        doc, text = doc[order], text[order]
-        new = np.ones(len(doc), bool)
-        new[1:] = (text[1:] != text[:-1]).any(axis=1)
-        at = np.flatnonzero(new)
-        key = passage_keys(text)
-        later = doc > doc[at][np.cumsum(new) - 1]
-        out = by_document(doc[later], key[later])
-        # The bucket's first and last runs may go on in other buckets.
-        place, ends = TaskContext.get().partitionId(), [0, int(at[-1])]
-        edges = pa.table({"doc_id": pa.array(doc[ends]), "keys": pa.array([[x] for x in key[ends].view(np.int64).tolist()], pa.list_(pa.int64())),
-                          "bucket": pa.array([place, place], pa.int32()), "suffix": pa.array([text[i].tobytes() for i in ends])})
-        for part, more in ((out, False), (edges, True)):
-            if not more:
-                part = part.append_column("bucket", pa.nulls(len(part), pa.int32())).append_column("suffix", pa.nulls(len(part), pa.binary()))
-            yield from part.to_batches()
-
-    blocks = cut_lineage(with_keys(docs, open_blocks).where("keys is not null").mapInArrow(contents, "doc_id long, bytes binary"), "open-blocks")
-    rows = blocks.mapInArrow(suffixes, "doc_id long, suffix binary").repartitionByRange("suffix", "doc_id")
-    found = cut_lineage(rows.mapInArrow(compared, "doc_id long, keys array<long>, bucket int, suffix binary"), "suffixes")
-    edges = found.where("bucket is not null")
-    earlier = edges.groupBy("suffix").agg(F.min("doc_id").alias("first_id"))
-    across = edges.join(earlier, "suffix").where("doc_id > first_id").select("doc_id", "keys")
-    return found.where("bucket is null").select("doc_id", "keys").unionByName(across)
+        bucket, first_gram = TaskContext.get().partitionId(), None
+        for table, last in whole_grams(batches):
+            grams = table.column("gram").to_pylist()
+            first_gram = grams[0] if first_gram is None else first_gram
+            data, offsets = column_bytes(table.column("bytes").chunk(0))
+            counts = np.diff(offsets) - length + 1
+            row = np.repeat(np.arange(len(counts)), counts)
+            text = np.lib.stride_tricks.sliding_window_view(data, length)[ranges(offsets[:-1], counts)]
+            doc = np.array(table.column("doc_id"), np.int64)[row]
+            by_id = np.argsort(doc, kind="stable")
+            wide = np.zeros((len(doc), -(-length // 8) * 8), np.uint8)
+            wide[:, :length] = text[by_id]
+            order = by_id[multikey_order(wide.view(">u8").astype(np.uint64))]
+            doc, text, row = doc[order], text[order], row[order]
+            new = np.ones(len(doc), bool)
+            new[1:] = (text[1:] != text[:-1]).any(axis=1)
+            at = np.flatnonzero(new)
+            key = passage_keys(text).view(np.int64)
+            later = np.flatnonzero(doc > doc[at][np.cumsum(new) - 1])
+            # The bucket's first and last gram may have more blocks in other buckets.
+            open_grams = {first_gram, grams[-1]} if last else {first_gram}
+            edge = at[np.array([g in open_grams for g in grams])[row[at]]]
+            for part, suffix in ((later, pa.nulls(len(later), pa.binary())), (edge, pa.array([x.tobytes() for x in text[edge]], pa.binary()))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc[part]), pa.array(key[part]), pa.array(np.full(len(part), bucket, np.int32)), suffix],
+                    ["doc_id", "key", "bucket", "suffix"])
+
+    contents_ddl = "doc_id long, gram binary, bytes binary"
+    blocks = cut_lineage(with_keys(docs, open_blocks).where("keys is not null").mapInArrow(contents, contents_ddl), "open-blocks")
+    rows = blocks.repartitionByRange("gram", "doc_id").sortWithinPartitions("gram")
+    found = cut_lineage(rows.mapInArrow(compared, "doc_id long, key long, bucket int, suffix binary"), "suffixes")
+    edges = found.where("suffix is not null")
+    earlier = edges.groupBy("suffix").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    across = edges.join(earlier, "suffix").where("doc_id > first_id")
+    return found.where("suffix is null").unionByName(across.select(*found.columns)).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+
+
+def whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables of some thousand blocks that hold all blocks of their grams, and whether it is the last one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for low in range(0, batch.num_rows, SORTED_BLOCKS):
+            part = batch.slice(low, SORTED_BLOCKS)
+            gram = part.column("gram")
+            if held and held[-1].column("gram")[-1] != gram[0]:
+                yield pa.Table.from_batches(held).combine_chunks(), False
+                held = []
+            elif gram[0] != gram[-1]:
+                # Keep the last gram of this part for the next one.
+                cut = next(i for i in range(part.num_rows - 1, 0, -1) if gram[i - 1] != gram[-1])
+                yield pa.Table.from_batches([*held, part.slice(0, cut)]).combine_chunks(), False
+                held, part = [], part.slice(cut)
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks(), True
 
 
 def passage_keys(text: np.ndarray) -> np.ndarray:
