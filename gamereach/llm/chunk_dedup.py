@@ -44,50 +44,46 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray
     return np.unique(np.concatenate([moved[moved < len(data)], rows]))
 
 
-def drop_repeated_chunks(docs: DataFrame, bits: int = 5, shortest: int = 24, shortest_run: int = 96) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, bits: int = 5, longest_chunk: int = 24, shortest_run: int = 96) -> DataFrame:
     """Drop the chunks that a document with a smaller ``doc_id`` holds too.
 
-    Chunks have ``2 ** bits`` bytes on average.  Those under ``shortest`` bytes
-    are never looked up; they go where both neighbours do.  Repeated chunks in
-    a row are dropped only where they make up ``shortest_run`` bytes, so that
+    Chunks have ``2 ** bits`` bytes on average.  Repeated chunks in a row are
+    dropped only where they make up ``shortest_run`` bytes and one of them has
+    ``longest_chunk`` or more, so that
     common phrases stay.  Returns ``doc_id``, the remaining ``text``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``,
     one row per row of ``docs``.  A null text is empty.  Rows that share an id
     are one document; rows with a null id stay whole.
     """
 
-    def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = chunk_starts(data, offsets, bits)
-        long = np.diff(starts, append=len(data)) >= shortest
-        return starts, np.searchsorted(starts, offsets), span_hashes(data, starts), long
+        return starts, np.searchsorted(starts, offsets), span_hashes(data, starts)
 
     def keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        _, first, key, long = chunks(data, offsets)
-        return key[long], np.diff(np.concatenate([[0], np.cumsum(long)])[first])
+        _, first, key = chunks(data, offsets)
+        return key, np.diff(first)
 
-    def removed(key: np.ndarray, long: np.ndarray, edges: np.ndarray, gone: np.ndarray) -> list[tuple[int, int]]:
+    def removed(key: np.ndarray, edges: np.ndarray, gone: np.ndarray) -> list[tuple[int, int]]:
         """The runs of bytes to remove from one text; ``edges`` are its chunks' limits."""
-        drop = long & np.isin(key, gone)
-        between = ~long
-        between[1:] &= drop[:-1]
-        between[:-1] &= drop[1:]
-        between[[0, -1]] = False
-        change = np.flatnonzero(np.diff(np.concatenate([[False], drop | between, [False]]).astype(np.int8)))
-        return [(a, b) for a, b in edges[change].reshape(-1, 2).tolist() if b - a >= shortest_run]
+        change = np.flatnonzero(np.diff(np.concatenate([[False], np.isin(key, gone), [False]]).astype(np.int8))).reshape(-1, 2)
+        sizes = np.diff(edges)
+        return [(int(edges[a]), int(edges[b])) for a, b in change.tolist()
+                if edges[b] - edges[a] >= shortest_run and sizes[a:b].max() >= longest_chunk]
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
             for low, high in row_slices(offsets):
                 own, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
-                starts, first, key, long = chunks(own, at)
+                starts, first, key = chunks(own, at)
                 raw, out = own.tobytes(), []
                 gone = batch.column("keys").slice(low, high - low)
                 for i in range(high - low):
                     text, a, b, spans = raw[at[i] : at[i + 1]], first[i], first[i + 1], []
                     if gone[i].is_valid and b > a:
                         edges = np.append(starts[a:b], at[i + 1]) - at[i]
-                        spans = removed(key[a:b], long[a:b], edges, np.array(gone[i].values, np.int64).view(np.uint64))
+                        spans = removed(key[a:b], edges, np.array(gone[i].values, np.int64).view(np.uint64))
                     out.append(without(text, spans))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(low, high - low), *map(pa.array, zip(*out, strict=True))],
