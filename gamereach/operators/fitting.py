@@ -32,9 +32,6 @@ EXPLICIT_ITERATIONS = 20
 EXPLICIT_REG_PARAM = 0.01
 # Default number of training iterations.
 ITERATIONS = 50
-# Upper bound on item (game) blocks: the game side is a few hundred rows, and
-# more blocks than that only add communication.
-MAX_ITEM_BLOCKS = 32
 
 
 @dataclass
@@ -73,8 +70,7 @@ def default_blocks(spark) -> tuple[int, int]:
     repeats exactly on any cluster run with the same configuration.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    users = max(1, partitions)
-    return users, max(1, min(users, MAX_ITEM_BLOCKS))
+    return max(1, partitions), max(1, partitions)
 
 
 def estimator(settings: FitSettings, user_blocks: int, item_blocks: int) -> ALS:

@@ -144,6 +144,8 @@ def _positive_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray):
     sorted_ids = game_ids[order]
 
     def run(batches):
+        if not len(game_ids):
+            return
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -289,6 +291,8 @@ def _partial_top_k(game_ids: np.ndarray, game_vecs: np.ndarray, k: int, dtype):
     m = game_vecs.shape[0]
 
     def run(batches):
+        if not m:
+            return
         best_scores = [np.empty(0, dtype=np.float64) for _ in range(m)]
         best_ids = [np.empty(0, dtype=np.int64) for _ in range(m)]
         for pdf in batches:

@@ -36,8 +36,11 @@ QUICK_REG_PARAM = 0.01
 QUICK_ALPHA = 1.0
 QUICK_ITERATIONS = 10
 QUICK_TRIALS = 3
-# A compact grid for the ready-to-run searches: rank 2-12, lambda 0.01-0.10, alpha 0.10-1.00.
-QUICK_GRID = trials.Grid(2, 12, 1, 1, 10, 10, 10, 10)
+
+
+def _report(counts: DataFrame, name: str) -> None:
+    """Write a job's few summary rows as a table of their own, ``name-...`` beside the job's output."""
+    counts.coalesce(1).write.parquet(work_path(counts.sparkSession, name))
 
 
 def _activity(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -334,7 +337,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all in-segment paid ratings, save the model, and return it read back."""
     return training.train_model(
         table_path(data_dir, "activity"), MODE, QUICK_RANK, QUICK_REG_PARAM, QUICK_ALPHA,
-        work_path(spark, "trained-model"), QUICK_ITERATIONS, SEED,
+        work_path(spark, "trained-model"), fitting.ITERATIONS, SEED,
     )
 
 
@@ -343,6 +346,7 @@ def train_normalized_model(spark: SparkSession, data_dir: str) -> DataFrame:
     result = training.train_normalized_model(
         table_path(data_dir, "activity"), MODE, work_path(spark, "normalized-model"), SEED
     )
+    _report(spark.range(1).select(F.lit(result.left_out).alias("rows_left_out")), "normalized-model-counts")
     return result.factors
 
 
@@ -350,8 +354,8 @@ def train_normalized_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quick_search() -> search.SearchSettings:
-    return search.SearchSettings(QUICK_TRIALS, QUICK_ITERATIONS, SEED, grid=QUICK_GRID,
-                                 parallelism=QUICK_TRIALS)
+    """A few trials on the search's own grid, each with the full number of iterations."""
+    return search.SearchSettings(QUICK_TRIALS, seed=SEED, parallelism=QUICK_TRIALS)
 
 
 def search_global(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,8 +372,8 @@ def search_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three steps of the adaptive search from a low lambda."""
-    return search.search_adaptive(_activity(spark, data_dir), MODE, max_steps=3, rank=8,
-                                  iterations=5, start_lambda=0.01, seed=SEED)
+    return search.search_adaptive(_activity(spark, data_dir), MODE, max_steps=3,
+                                  start_lambda=0.01, seed=SEED)
 
 
 def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +441,9 @@ def failed_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial-log rows that break a rule (off grid, bad game, inconsistent metrics, repeats)."""
-    return trials.validate_trial_log(_log(spark, data_dir))
+    flagged = trials.validate_trial_log(_log(spark, data_dir))
+    _report(trials.reason_counts(flagged), "trial-log-counts")
+    return flagged
 
 
 def param_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,9 +467,9 @@ def metrics_report_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_prediction_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed dump lines parsed into scored labels; malformed lines quarantined."""
-    return dumps.parse_prediction_dumps(
-        _dumps(spark, data_dir), work_path(spark, "dump-quarantine")
-    ).parsed
+    result = dumps.parse_prediction_dumps(_dumps(spark, data_dir), work_path(spark, "dump-quarantine"))
+    _report(result.counts, "dump-line-counts")
+    return result.parsed
 
 
 def dump_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,7 +484,9 @@ def validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity rows that break a rule, with the rule; clean rows written beside them."""
     path = work_path(spark, "activity-validation")
     quality.write_validation(quality.validate_activity(_activity_rows(spark, data_dir)), path)
-    return quality.read_validation(spark, path, "quarantine")
+    flagged = quality.read_validation(spark, path, "quarantine")
+    _report(flagged.groupBy("reason").agg(F.count("*").alias("rows")), "activity-validation-counts")
+    return flagged
 
 
 # Delivery time that splits the activity table into an earlier and a later delivery.
