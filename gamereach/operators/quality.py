@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamereach.functions.ratings import ACTIVE_MIN_DAYS, TARGET_AREA, TARGET_PLATFORM, in_segment
-from gamereach.session import remove_path, work_path
+from gamereach.session import repeat_rows
 from gamereach.sources.activity import KEY_COLUMNS, ROW_COLUMNS
+from gamereach.sources.mergeable import add_batch, read_merged
 
 INT_MAX = 2147483647
-# Number of hash buckets of a merged current-state table.
-STATE_BUCKETS = 64
 # Ordering of deliveries for one key: newest first, then the larger totals.
 RECENCY = ["updated_at", "save_sum_game", "login_days_game", "login_times_game"]
 
@@ -48,56 +47,63 @@ class Validation:
     counts: DataFrame   # reason, rows
 
 
-_ENTRIES = "array<struct<sink:string,reason:string>>"
+def _outputs(n: Column, conflicting: Column) -> Column:
+    """What to write of one distinct row seen ``n`` times, as (sink, reason, times) structs."""
+    negative = F.coalesce(F.col("save_sum_game") < 0, F.lit(False))
+    one = F.lit(1).cast("bigint")
 
+    def entry(sink: str, reason: str | None, times: Column, when: Column) -> Column:
+        return F.when(when, F.struct(
+            F.lit(sink).alias("sink"), F.lit(reason).cast("string").alias("reason"), times.alias("times")))
 
-def _entries(sink: str, reason: str | None, times: Column, when: Column) -> Column:
-    item = F.struct(F.lit(sink).alias("sink"), F.lit(reason).cast("string").alias("reason"))
-    return F.when(when, F.array_repeat(item, times.cast("int"))).otherwise(
-        F.array().cast(_ENTRIES)
-    )
+    return F.array_compact(F.array(
+        entry("quarantine", "bad_id", n, bad_id()),
+        entry("quarantine", "negative_spend", n, negative),
+        entry("quarantine", "repeated_row", n - 1, n > 1),
+        entry("quarantine", "conflicting_key", one, conflicting),
+        entry("clean", None, one, ~bad_id() & ~negative & ~conflicting),
+    ))
 
 
-def _outputs(n: Column, conflicting: Column) -> Column:
-    """Output entries, as (sink, reason) structs, of one distinct row seen ``n`` times."""
-    negative = F.coalesce(F.col("save_sum_game") < 0, F.lit(False))
-    one = F.lit(1)
-    return F.concat(
-        _entries("quarantine", "bad_id", n, bad_id()),
-        _entries("quarantine", "negative_spend", n, negative),
-        _entries("quarantine", "repeated_row", n - 1, n > 1),
-        _entries("quarantine", "conflicting_key", one, conflicting),
-        _entries("clean", None, one, ~bad_id() & ~negative & ~conflicting),
-    )
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Distinct activity rows and how often each occurs (``copies``).
+
+    Rows that have a ``copies`` column already count that often, so counts of
+    several batches can be counted together.
+    """
+    copies = F.sum("copies") if "copies" in rows.columns else F.count(F.lit(1))
+    return rows.groupBy(*ROW_COLUMNS).agg(copies.alias("copies"))
 
 
 def validate_activity(activity: DataFrame) -> Validation:
-    """Rules: bad_id, negative_spend, repeated_row (copies beyond the first), conflicting_key.
+    """Rules: bad_id, negative_spend, repeated_row (copies beyond the first), conflicting_key."""
+    return validate_counted(count_copies(activity.select(*ROW_COLUMNS)))
+
+
+def validate_counted(counted: DataFrame) -> Validation:
+    """:func:`validate_activity` for distinct rows with their number of copies.
 
-    One aggregation reduces the rows to distinct rows with their copy
-    count; a second, over those, counts the distinct versions of each
-    delivery key and is joined back (NULL-safe) to mark conflicts.  Every
-    output row, quarantined or clean, is then generated from that single
-    annotated table, so the input is scanned and aggregated once.
+    An aggregation counts the distinct versions of each delivery key and is
+    joined back (NULL-safe) to mark conflicts.  Every output row, quarantined
+    or clean, is then generated from that single annotated table.
     """
-    rows = activity.select(*ROW_COLUMNS)
-    grouped = rows.groupBy(*ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     versions = (
-        grouped.groupBy(*KEY_COLUMNS)
+        counted.groupBy(*KEY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_versions"))
         .where(F.col("_versions") > 1)
     )
-    g, v = grouped.alias("g"), versions.alias("v")
+    g, v = counted.alias("g"), versions.alias("v")
     annotated = g.join(v, _null_safe_on(g, v, KEY_COLUMNS), "left").select(
-        *[F.col(f"g.{c}").alias(c) for c in ROW_COLUMNS], F.col("g._n").alias("_n"),
+        *[F.col(f"g.{c}").alias(c) for c in ROW_COLUMNS], F.col("g.copies").alias("copies"),
         F.col("v._versions").isNotNull().alias("_conflicting"),
     )
-    output = annotated.select(
-        *ROW_COLUMNS, F.explode(_outputs(F.col("_n"), F.col("_conflicting"))).alias("_out")
-    ).select(*ROW_COLUMNS, F.col("_out.reason").alias("reason"), F.col("_out.sink").alias("sink"))
+    entries = annotated.select(
+        *ROW_COLUMNS, F.explode(_outputs(F.col("copies"), F.col("_conflicting"))).alias("_out")
+    ).select(*ROW_COLUMNS, "_out.reason", "_out.sink", "_out.times")
+    output = repeat_rows(entries, "times")
     flagged = output.where(F.col("sink") == F.lit("quarantine")).drop("sink")
     clean = output.where(F.col("sink") == F.lit("clean")).select(*ROW_COLUMNS)
-    counts = flagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    counts = entries.where("sink = 'quarantine'").groupBy("reason").agg(F.sum("times").alias("rows"))
     return Validation(output, flagged, clean, counts)
 
 
@@ -135,88 +141,19 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(buckets)).cast("int")
-
-
-def _exists(spark, path: str) -> bool:
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    p = jvm_fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm_fs.Path(f"{path}/_SUCCESS"))
-
-
-# Target size of one bucket of a state table, used to suggest a bucket count.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-
-
-def suggest_buckets(spark, path: str, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
-    """A bucket count for a new state table fed from ``path``: a power of two, 4 to 8192.
-
-    The count is a property of the table: keep it for the table's lifetime.
-    """
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    p = jvm_fs.Path(path)
-    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-    wanted = max(1, -(-int(size) // bytes_per_bucket))
-    return min(8192, max(4, 1 << (wanted - 1).bit_length()))
-
-
-def write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool) -> None:
-    """Write ``df`` partitioned by its ``bucket`` column with few files per bucket.
-
-    Rows are shuffled so that each writer task holds one slice of one
-    bucket: without that every task would write a file into every bucket
-    folder.  Each bucket is spread over ``shuffle.partitions / buckets``
-    tasks, so a large bucket is still written in parallel.
-    """
-    spark = df.sparkSession
-    per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // buckets)
-    slice_ = F.pmod(F.xxhash64(*df.columns), F.lit(per_bucket))
-    writer = df.repartition(buckets * per_bucket, "bucket", slice_).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("bucket").parquet(path)
-
-
-def upsert_activity(batch: DataFrame, target_path: str, buckets: int = STATE_BUCKETS) -> None:
+def upsert_activity(batch: DataFrame, target_path: str, batch_number: int | None = None) -> None:
     """Merge a delivery batch into the current-state table at ``target_path``.
 
-    The table is hash-bucketed by delivery key.  Only buckets the batch
-    touches are read, merged and rewritten (dynamic partition overwrite), so
-    a small batch rewrites a small part of a large table.  The merged
-    buckets are staged as Parquet in the checkpoint folder first, which cuts
-    the plan's dependency on the files being replaced; the stage is removed
-    afterwards.  Re-running a batch leaves the table unchanged.
-    """
-    spark = batch.sparkSession
-    incoming = latest_per_key(batch.select(*ROW_COLUMNS)).withColumn("bucket", _bucket(buckets))
-    if not _exists(spark, target_path):
-        write_buckets(incoming, target_path, buckets, dynamic=False)
-        return
-    # At most ``buckets`` rows, from a hash of the raw keys (no second aggregation).
-    touched = batch.select(_bucket(buckets).alias("bucket")).distinct()
-    current = spark.read.parquet(target_path).join(F.broadcast(touched), "bucket", "left_semi")
-    merged = latest_per_key(current.select(*ROW_COLUMNS).unionByName(incoming.select(*ROW_COLUMNS)))
-    replace_buckets(merged.withColumn("bucket", _bucket(buckets)), target_path, buckets)
-
-
-def replace_buckets(df: DataFrame, path: str, buckets: int) -> None:
-    """Replace the buckets of the table at ``path`` that ``df`` holds rows for.
-
-    ``df`` may read from ``path`` itself: it is staged as Parquet in the
-    checkpoint folder first, and the stage is removed once the buckets are
-    replaced.
+    The table is kept in mergeable parts, so a batch writes its own newest rows
+    and now and then merges earlier parts; it does not read the whole table.
+    Late batches, repeated batches and a stop at any moment leave the same table.
     """
-    spark = df.sparkSession
-    stage = work_path(spark, "bucket-stage")
-    df.write.parquet(stage)
-    write_buckets(spark.read.parquet(stage), path, buckets, dynamic=True)
-    remove_path(spark, stage)
+    add_batch(batch, target_path, latest_per_key, batch_number)
 
 
 def read_state(spark, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).select(*ROW_COLUMNS)
+    """The current row of every delivery key."""
+    return read_merged(spark, target_path, latest_per_key)
 
 
 # --- audits -------------------------------------------------------------------------

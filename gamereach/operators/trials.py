@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from gamereach.functions.metrics import f_score
 from gamereach.functions.text import decimals, jvm_text
+from gamereach.session import repeat_rows
 
 METRICS = ["mse", "accuracy", "precision", "recall", "fallout", "sensitivity", "specificity", "f"]
 LOG_COLUMNS = [
@@ -68,7 +69,15 @@ def clean_trial_log(log: DataFrame) -> DataFrame:
 
 def improving_trials(log: DataFrame, last_f: float = 0.0,
                      bucket_seconds: int = REPLAY_BUCKET_SECONDS) -> DataFrame:
-    """Per run, in ``logged_at`` then trial order, the rows whose F1 beats every earlier one.
+    """Per run, in ``logged_at`` then trial order, the rows whose F1 beats every earlier one."""
+    return improving_rows(log, last_f, bucket_seconds).select(
+        "run_id", "trial", "rank", "reg_param", "alpha", "f", "logged_at"
+    )
+
+
+def improving_rows(log: DataFrame, last_f: float = 0.0,
+                   bucket_seconds: int = REPLAY_BUCKET_SECONDS) -> DataFrame:
+    """The whole log rows of :func:`improving_trials`.
 
     The replay is a running maximum.  To keep a long run from being one
     sequential task, rows are cut into time buckets: a small per-bucket
@@ -94,9 +103,7 @@ def improving_trials(log: DataFrame, last_f: float = 0.0,
         "_bar",
         F.greatest(F.lit(float(last_f)), F.col("_bar_in"), F.max("_f").over(within)),
     )
-    return replay.where(F.col("_f").isNotNull() & (F.col("_f") > F.col("_bar"))).select(
-        "run_id", "trial", "rank", "reg_param", "alpha", "f", "logged_at"
-    )
+    return replay.where(F.col("_f").isNotNull() & (F.col("_f") > F.col("_bar"))).select(*log.columns)
 
 
 def best_trial_per_run(log: DataFrame) -> DataFrame:
@@ -309,16 +316,10 @@ def validate_trial_log(log: DataFrame) -> DataFrame:
     per_row = log.select("run_id", "trial", "logged_at", F.explode(rules).alias("reason"))
     copies = (
         log.groupBy(*LOG_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(
-            "run_id", "trial", "logged_at",
-            F.explode(F.array_repeat(F.lit("repeated_row"), (F.col("_n") - 1).cast("int"))).alias(
-                "reason"
-            ),
-        )
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .select("run_id", "trial", "logged_at", F.lit("repeated_row").alias("reason"), "_extra")
     )
-    return per_row.unionByName(copies)
+    return per_row.unionByName(repeat_rows(copies, "_extra"))
 
 
 def reason_counts(flagged: DataFrame) -> DataFrame:

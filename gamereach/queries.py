@@ -502,10 +502,9 @@ def upsert_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _activity_rows(spark, data_dir)
     target = work_path(spark, "activity-state")
-    buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
     later = F.col("updated_at") >= F.to_timestamp(F.lit(DELIVERY_CUT))
     for batch in (rows.where(later), rows.where(~later), rows.where(later)):
-        quality.upsert_activity(batch, target, buckets)
+        quality.upsert_activity(batch, target)
     return quality.read_state(spark, target)
 
 
@@ -571,17 +570,17 @@ def stream_game_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream activity deliveries into the current-state table; returns the state."""
     paths = _paths(spark, "stream-upsert")
-    buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
-    _run(streams.stream_activity_upsert(_activity_stream(spark, data_dir), paths, buckets))
+    _run(streams.stream_activity_upsert(_activity_stream(spark, data_dir), paths))
     return quality.read_state(spark, paths.output)
 
 
 def stream_validate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream activity through validation; returns the quarantined rows with reasons."""
     paths = _paths(spark, "stream-validate")
-    buckets = quality.suggest_buckets(spark, table_path(data_dir, "activity"))
-    _run(streams.stream_validate_activity(_activity_stream(spark, data_dir), paths, buckets))
-    return streams.validation_output(spark, paths, "quarantine")
+    _run(streams.stream_validate_activity(_activity_stream(spark, data_dir), paths))
+    quarantine = work_path(spark, "stream-quarantine")
+    streams.publish_validation(spark, paths, quarantine, work_path(spark, "stream-clean"))
+    return spark.read.parquet(quarantine)
 
 
 def stream_positive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,28 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote earlier in the same run."""
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    p = jvm_fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+# Copies of one row that one task writes.
+COPIES_PER_TASK = 10_000
+
+
+def repeat_rows(df: DataFrame, times: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    Rows with many copies are dealt to several tasks in groups of copies, so
+    that no task writes, and no array holds, all copies of one row.
+    """
+    count, groups = F.col(times), F.expr(f"(`{times}` - 1) div {copies_per_task}")
+    few = df.where(count.between(1, copies_per_task)).withColumn("_copy", F.explode(F.sequence(F.lit(1), count)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = (
+        df.where(count > copies_per_task)
+        .withColumn("_group", F.explode(F.sequence(F.lit(0), groups)))
+        .repartition(tasks, *df.columns, "_group")
+        .withColumn("_copy", F.explode(F.sequence(
+            F.lit(1), F.least(F.lit(copies_per_task), count - F.col("_group") * copies_per_task))))
+        .drop("_group")
+    )
+    return few.unionByName(many).drop(times, "_copy")
 
 
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -1,0 +1,95 @@
+"""Tables kept as mergeable parts: each batch adds a part, and groups of parts are merged into larger ones.
+
+A batch only ever writes its own rows, to a fresh folder, so a stop at any
+moment leaves the table as it was before or after the batch.  Eight parts of
+one level are merged into one part of the next, so every row is rewritten a
+logarithmic number of times.  A part whose merged successor is complete is no
+longer read.  It stays on disk, where running readers may still need it;
+:func:`replaced_parts` lists such folders for a clean-up job.
+
+The caller gives ``combine``, which must return the same rows whether it is
+applied to all batches at once or to results of earlier merges.  One writer at
+a time may add to a table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections import defaultdict
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Parts of one level that are merged into one part of the next.
+FAN_IN = 8
+
+Combine = Callable[[DataFrame], DataFrame]
+PartKey = tuple[int, int]  # level, number within the level
+
+
+def _complete_parts(spark: SparkSession, path: str) -> dict[PartKey, str]:
+    """Folder of each part whose write ended; of two complete writes of a part, one counts."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/level-*/part-*/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = {}
+    for folder in sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern)):
+        level, number = folder.split("/")[-3:-1]
+        parts.setdefault((int(level.removeprefix("level-")), int(number.removeprefix("part-"))), folder)
+    return parts
+
+
+def _is_merged(part: PartKey, parts: dict[PartKey, str]) -> bool:
+    level, number = part
+    top = max(known for known, _ in parts)
+    return any((level + up, number // FAN_IN**up) in parts for up in range(1, top - level + 1))
+
+
+def _current(parts: dict[PartKey, str]) -> dict[PartKey, str]:
+    return {part: folder for part, folder in parts.items() if not _is_merged(part, parts)}
+
+
+def _write(df: DataFrame, path: str, level: int, number: int) -> None:
+    df.write.parquet(f"{path}/level-{level}/part-{number}/{uuid.uuid4().hex}")
+
+
+def add_batch(batch: DataFrame, path: str, combine: Combine, number: int | None = None) -> None:
+    """Add a batch to the table at ``path``, then merge the groups of parts that are full.
+
+    ``number`` identifies the batch, as a stream's batch id does: a batch whose
+    number is there already is not added again.  Without a number it gets the next one.
+    """
+    spark = batch.sparkSession
+    parts = _complete_parts(spark, path)
+    if number is None:
+        number = max(((n + 1) * FAN_IN**level for level, n in parts), default=0)
+    if (0, number) not in parts and not (parts and _is_merged((0, number), parts)):
+        _write(combine(batch), path, 0, number)
+    _merge_full_groups(spark, path, combine, number)
+
+
+def _merge_full_groups(spark: SparkSession, path: str, combine: Combine, newest: int) -> None:
+    level = 0
+    while FAN_IN ** (level + 1) <= newest + 1:
+        groups = defaultdict(list)
+        for (part_level, number), folder in _current(_complete_parts(spark, path)).items():
+            if part_level == level:
+                groups[number // FAN_IN].append(folder)
+        for group, folders in groups.items():
+            if (group + 1) * FAN_IN ** (level + 1) <= newest + 1:
+                _write(combine(spark.read.parquet(*folders)), path, level + 1, group)
+        level += 1
+
+
+def read_merged(spark: SparkSession, path: str, combine: Combine) -> DataFrame:
+    """The table's rows over all batches added so far."""
+    folders = list(_current(_complete_parts(spark, path)).values())
+    if not folders:
+        raise FileNotFoundError(f"no batch has been added to {path}")
+    rows = spark.read.parquet(*folders)
+    return combine(rows) if len(folders) > 1 else rows
+
+
+def replaced_parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of parts that merged parts have taken the place of."""
+    parts = _complete_parts(spark, path)
+    return [folder for part, folder in parts.items() if _is_merged(part, parts)]

@@ -1,11 +1,9 @@
 """Streaming jobs over activity, the trial log and evaluation dumps.
 
 Every job survives a stop and restart: progress is tracked in a checkpoint
-folder, and each sink is idempotent per micro-batch.  Jobs whose result
-can change as late rows arrive (validation, upserts, improvements) keep
-their output hash-bucketed by key and rewrite only the buckets a batch
-touches; jobs with mergeable results (counts, sums, maxima) store per-batch
-partial results that a read-side aggregation combines exactly.
+folder, and each sink is idempotent per micro-batch.  A batch stores what
+can be merged exactly with other batches (counts, sums, maxima, newest rows),
+and reading a result merges what is stored; no batch reads the whole history.
 """
 
 from __future__ import annotations
@@ -21,16 +19,13 @@ from gamereach.functions.ratings import in_segment, rating_for
 from gamereach.functions.scoring import dot
 from gamereach.operators.scoring import strictly_positive, with_game_vector
 from gamereach.operators import quality
-from gamereach.operators.trials import improving_trials
-from gamereach.session import cut_lineage
-from gamereach.sources.activity import ACTIVITY_SCHEMA, KEY_COLUMNS, ROW_COLUMNS
+from gamereach.operators.trials import improving_rows
+from gamereach.sources.activity import ACTIVITY_SCHEMA
 from gamereach.sources.dumps import classify_lines
 from gamereach.sources.factors import FactorModel
+from gamereach.sources.mergeable import add_batch, read_merged
 from gamereach.streaming.sources import read_batches, write_batch
 
-# Buckets of key-partitioned streaming outputs.
-STREAM_BUCKETS = 64
-
 
 @dataclass
 class StreamPaths:
@@ -104,12 +99,11 @@ def stream_game_players(stream: DataFrame, paths: StreamPaths,
 
 
 def stream_activity_upsert(stream: DataFrame, paths: StreamPaths,
-                           buckets: int = quality.STATE_BUCKETS,
                            available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into the current-state table (newest delivery wins)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        quality.upsert_activity(batch, paths.output, buckets)
+        quality.upsert_activity(batch, paths.output, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
@@ -118,44 +112,30 @@ def stream_activity_upsert(stream: DataFrame, paths: StreamPaths,
 # --- validation ---------------------------------------------------------------------
 
 
-def _key_bucket(buckets: int):
-    return F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(buckets)).cast("int")
-
-
 def stream_validate_activity(stream: DataFrame, paths: StreamPaths,
-                             buckets: int = STREAM_BUCKETS,
                              available_now: bool = True) -> StreamingQuery:
-    """Quarantine bad rows as they arrive; rows become repeated or conflicting when a partner arrives.
-
-    Every rule depends only on the rows sharing a delivery key, so each
-    batch re-validates just the key buckets it touches, over all rows seen
-    so far in those buckets, and rewrites those buckets of the output.
-    The output holds quarantined rows (``sink`` = 'quarantine', with
-    reason) and clean rows (``sink`` = 'clean'); every touched bucket has
-    at least one row, so a rewrite always replaces the bucket completely.
+    """Count the copies of each distinct row as rows arrive.
+
+    Whether a row is repeated or in conflict can change with any later row.
+    A batch therefore only adds its counts, and :func:`publish_validation`
+    decides on all rows that arrived so far.
     """
-    seen = f"{paths.output}/_seen"
-    result = f"{paths.output}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*ROW_COLUMNS).withColumn("bucket", _key_bucket(buckets))
-        write_batch(rows, seen, batch_id, ["bucket"])
-        touched = rows.select("bucket").distinct()
-        history = spark.read.parquet(seen).join(F.broadcast(touched), "bucket", "left_semi")
-        checked = quality.validate_activity(history.select(*ROW_COLUMNS))
-        out = quality.validation_output(checked).withColumn("bucket", _key_bucket(buckets))
-        quality.replace_buckets(out, result, buckets)
+        add_batch(batch, paths.output, quality.count_copies, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
 
 
-def validation_output(spark: SparkSession, paths: StreamPaths, sink: str) -> DataFrame:
-    """The 'quarantine' (with reason) or 'clean' rows of a validation stream."""
-    df = spark.read.parquet(f"{paths.output}/result").where(F.col("sink") == F.lit(sink))
-    cols = ROW_COLUMNS + (["reason"] if sink == "quarantine" else [])
-    return df.select(*cols)
+def publish_validation(spark: SparkSession, paths: StreamPaths, quarantine: str, clean: str) -> None:
+    """Write the rows that break a rule to ``quarantine``, with the rule, and the others to ``clean``.
+
+    Both folders must be new.
+    """
+    checked = quality.validate_counted(read_merged(spark, paths.output, quality.count_copies))
+    checked.flagged.write.parquet(quarantine)
+    checked.clean.write.parquet(clean)
 
 
 # --- positive candidates for one game -----------------------------------------------
@@ -200,50 +180,25 @@ def positive_candidates_view(spark: SparkSession, paths: StreamPaths, model: Fac
 # --- trial improvements -------------------------------------------------------------
 
 
-def _run_bucket(buckets: int):
-    return F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
-
-
 def stream_trial_improvements(stream: DataFrame, paths: StreamPaths, last_f: float = 0.0,
-                              buckets: int = STREAM_BUCKETS,
                               available_now: bool = True) -> StreamingQuery:
-    """Emit trials that beat their run's best F1 so far, placed by ``logged_at``.
+    """Keep the trials that beat their run's best F1 so far, placed by ``logged_at``.
 
-    A late row can both improve and demote rows logged after it, so each
-    batch replays the runs it touches over all their rows seen so far and
-    rewrites those runs' buckets: every row of a touched run is stored with
-    an ``improving`` flag, so a bucket is never left stale.
+    A late row can demote rows logged after it, but never brings one back, so
+    it is enough to keep each batch's improving rows and replay those together.
     """
-    seen = f"{paths.output}/_seen"
-    result = f"{paths.output}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("bucket", _run_bucket(buckets))
-        write_batch(rows, seen, batch_id, ["bucket"])
-        touched = rows.select("bucket").distinct()
-        history = spark.read.parquet(seen).join(F.broadcast(touched), "bucket", "left_semi")
-        history = history.drop("bucket", "batch_id")
-        kept = improving_trials(history, last_f).select(
-            "run_id", "trial", "logged_at", F.lit(True).alias("improving")
-        )
-        flagged = (
-            history.select("run_id", "trial", "rank", "reg_param", "alpha", "f", "logged_at")
-            .distinct()
-            .join(kept, ["run_id", "trial", "logged_at"], "left")
-            .withColumn("improving", F.coalesce("improving", F.lit(False)))
-        )
-        quality.replace_buckets(flagged.withColumn("bucket", _run_bucket(buckets)), result, buckets)
+        add_batch(batch, paths.output, lambda rows: improving_rows(rows, last_f), batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
 
 
-def improvements_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return (
-        spark.read.parquet(f"{paths.output}/result")
-        .where(F.col("improving"))
-        .select("run_id", "trial", "rank", "reg_param", "alpha", "f", "logged_at")
+def improvements_view(spark: SparkSession, paths: StreamPaths, last_f: float = 0.0) -> DataFrame:
+    """The improving trials over all rows that arrived so far."""
+    return read_merged(spark, paths.output, lambda rows: improving_rows(rows, last_f)).select(
+        "run_id", "trial", "rank", "reg_param", "alpha", "f", "logged_at"
     )
 
 
@@ -262,7 +217,7 @@ def stream_dump_metrics(stream: DataFrame, paths: StreamPaths,
     quarantine = f"{paths.output}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        classified = cut_lineage(classify_lines(batch))
+        classified = classify_lines(batch)
         write_batch(
             classified.where(F.col("status") == F.lit("malformed")).select("dump_dir", "file", "line"),
             quarantine, batch_id,

@@ -56,14 +56,3 @@ def test_grid_numbering_is_a_permutation(spark, seed, ranks, lambdas, alphas):
                    F.min("trial").alias("lo"), F.max("trial").alias("hi"),
                    F.countDistinct("rank", "reg_param", "alpha").alias("combos")).first()
     assert tuple(stats) == (n, n, 1, n, n)
-
-
-def test_suggested_buckets_are_bounded_powers_of_two(spark, scratch):
-    from gamereach.operators.quality import suggest_buckets
-
-    spark.range(1000).write.parquet(f"{scratch}/t")
-    small = suggest_buckets(spark, f"{scratch}/t")
-    assert small == 4
-    assert suggest_buckets(spark, f"{scratch}/t", bytes_per_bucket=100) & (
-        suggest_buckets(spark, f"{scratch}/t", bytes_per_bucket=100) - 1) == 0
-    assert suggest_buckets(spark, f"{scratch}/t", bytes_per_bucket=1) == 8192

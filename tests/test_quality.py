@@ -1,4 +1,10 @@
+import os
+
+from pyspark.sql import functions as F
+
 from gamereach.operators import approx, quality
+from gamereach.session import repeat_rows
+from gamereach.sources import mergeable
 from tests.helpers import activity, at, sorted_rows
 
 
@@ -41,9 +47,9 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
     batches = [activity(spark, rows[:2]), activity(spark, rows[2:4]), activity(spark, rows[4:])]
     a, b = f"{scratch}/a", f"{scratch}/b"
     for batch in batches:
-        quality.upsert_activity(batch, a, buckets=4)
+        quality.upsert_activity(batch, a)
     for batch in reversed(batches + [batches[0]]):
-        quality.upsert_activity(batch, b, buckets=4)
+        quality.upsert_activity(batch, b)
     expected = sorted_rows(quality.latest_per_key(df))
     assert sorted_rows(quality.read_state(spark, a)) == expected
     assert sorted_rows(quality.read_state(spark, b)) == expected
@@ -82,3 +88,34 @@ def test_approximate_reach_and_quantiles(spark):
         pos = [i for i, v in enumerate(spends) if v == q[1][name]]
         assert pos and min(abs(i - p * n) for i in pos) <= max(1, 0.01 * n)
     assert q[1].n == n
+
+
+def test_merged_table_survives_a_stop_at_each_step(spark, scratch):
+    """Twenty small deliveries, with unfinished writes of a batch and of a merge in between."""
+    rows = [(i % 7, 1, 2, "港臺", i, 1, 1, at((i * 11) % 20)) for i in range(20)]
+    table = f"{scratch}/state"
+    unfinished = activity(spark, [(99, 9, 2, "港臺", 1, 1, 1)])
+    for i, row in enumerate(rows):
+        for part in (f"level-0/part-{i}", f"level-1/part-{i // 8}"):
+            os.makedirs(f"{table}/{part}/stopped", exist_ok=True)
+            unfinished.toPandas().to_parquet(f"{table}/{part}/stopped/part-0.parquet")
+        quality.upsert_activity(activity(spark, [row]), table)
+    quality.upsert_activity(activity(spark, rows[3:4]), table, batch_number=3)
+    expected = sorted_rows(quality.latest_per_key(activity(spark, rows)))
+    assert sorted_rows(quality.read_state(spark, table)) == expected
+    assert len(mergeable.replaced_parts(spark, table)) == 16
+
+
+def test_copies_of_one_row_spread_over_tasks(spark):
+    df = spark.sql("select 1 as id, 50001L as n union all select 2, 3L union all select 3, 0L union all select 4, 20000L")
+    out = repeat_rows(df, "n").select("id", F.spark_partition_id().alias("task"))
+    got = {r.id: (r.n, r.tasks) for r in out.groupBy("id").agg(F.count("*").alias("n"), F.countDistinct("task").alias("tasks")).collect()}
+    assert {i: n for i, (n, _) in got.items()} == {1: 50001, 2: 3, 4: 20000}
+    assert got[1][1] > 1
+
+
+def test_validation_of_a_row_repeated_very_often(spark):
+    row = activity(spark, [(1, 1, 2, "港臺", 5, 1, 1)])
+    result = quality.validate_activity(row.crossJoin(spark.range(300_000)).drop("id"))
+    assert result.flagged.count() == 299_999 and result.clean.count() == 1
+    assert [tuple(r) for r in result.counts.collect()] == [("repeated_row", 299_999)]

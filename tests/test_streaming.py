@@ -69,16 +69,21 @@ def test_stream_upsert_and_validation_handle_late_partners(spark, scratch):
     src = _source(spark, scratch)
     schema = spark.createDataFrame([], ACTIVITY_DDL).schema
     up, val = _paths(f"{scratch}/up"), _paths(f"{scratch}/val")
-    for _ in range(2):
-        _run(jobs.stream_activity_upsert(file_stream(spark, src, schema), up, buckets=4))
-        _run(jobs.stream_validate_activity(file_stream(spark, src, schema), val, buckets=4))
-        _drop_file(activity(spark, SECOND), src, "b")
-    everything = activity(spark, FIRST + SECOND)
-    assert sorted_rows(quality.read_state(spark, up.output)) == sorted_rows(
-        quality.latest_per_key(everything))
-    expected = quality.validate_activity(everything)
-    assert sorted_rows(jobs.validation_output(spark, val, "quarantine")) == sorted_rows(expected.flagged)
-    assert sorted_rows(jobs.validation_output(spark, val, "clean")) == sorted_rows(expected.clean)
+    third = [(3, 2, 1, "港臺", 6, 8, 1, at(-5)), (5, 1, 2, "港臺", -1, 1, 1, at(1))]
+    arrived = FIRST
+    for step, later in enumerate([SECOND, third, []]):
+        _run(jobs.stream_activity_upsert(file_stream(spark, src, schema), up))
+        _run(jobs.stream_validate_activity(file_stream(spark, src, schema), val))
+        assert sorted_rows(quality.read_state(spark, up.output)) == sorted_rows(
+            quality.latest_per_key(activity(spark, arrived)))
+        quarantine, clean = f"{scratch}/quarantine-{step}", f"{scratch}/clean-{step}"
+        jobs.publish_validation(spark, val, quarantine, clean)
+        expected = quality.validate_activity(activity(spark, arrived))
+        assert sorted_rows(spark.read.parquet(quarantine)) == sorted_rows(expected.flagged)
+        assert sorted_rows(spark.read.parquet(clean)) == sorted_rows(expected.clean)
+        if later:
+            _drop_file(activity(spark, later), src, f"later-{step}")
+            arrived = arrived + later
 
 
 def test_stream_improvements_place_late_rows_by_time(spark, scratch):
@@ -96,6 +101,12 @@ def test_stream_improvements_place_late_rows_by_time(spark, scratch):
     got = sorted(r.trial for r in jobs.improvements_view(spark, paths).collect())
     batch = sorted(r.trial for r in trials.improving_trials(spark.createDataFrame(first + late, LOG_DDL)).collect())
     assert got == batch == [1, 3]
+    # Another result under the same run, trial and time: each row counts once.
+    same_key = [_row(1, 3, 0.7, 5)]
+    _drop_file(spark.createDataFrame(same_key, LOG_DDL), src, "c")
+    _run(jobs.stream_trial_improvements(file_stream(spark, src, schema), paths))
+    whole = spark.createDataFrame(first + late + same_key, LOG_DDL)
+    assert sorted_rows(jobs.improvements_view(spark, paths)) == sorted_rows(trials.improving_trials(whole))
 
 
 def test_stream_dump_metrics_accumulate(spark, scratch):
