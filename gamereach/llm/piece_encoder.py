@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 from gamereach.llm.text_bytes import SLICE_BYTES, SPACE, column_bytes, ranges, span_hashes
 
-#: Pieces remembered by a Python worker, about 40 bytes each.
+#: Pieces remembered by a Python worker during a stage, about 40 bytes each.
 REMEMBERED_PIECES = 5_000_000
 #: New pieces are merged into the large table once there are so many.
 NEW_PIECES = 200_000
@@ -214,10 +215,20 @@ class PieceEncoder:
 
 
 _encoders: dict[str, PieceEncoder] = {}
+_stages: dict[str, int | None] = {}
 
 
 def encoder(path: str) -> PieceEncoder:
-    """This Python worker's encoder for a tokenizer file, kept between tasks."""
+    """This Python worker's encoder for a tokenizer file.
+
+    The loaded file is kept between tasks, but pieces are remembered only
+    within one stage: no run depends on what ran before it in the session.
+    """
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if _stages.get(path) != stage:
+        _encoders[path].forget()
+        _stages[path] = stage
     return _encoders[path]
