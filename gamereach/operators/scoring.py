@@ -196,16 +196,22 @@ def positive_candidates_all_games(activity: DataFrame, model: FactorModel,
 
 
 def top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENCE_SIZE,
-                       rank: int | None = None) -> DataFrame:
+                       rank: int | None = None, candidates: DataFrame | None = None) -> DataFrame:
     """The k players with the highest score for the game; ties go to the smaller id.
 
+    With ``candidates`` only the players in its ``user_id`` column take part;
+    repeated and NULL ids there add nothing.
+
     ``orderBy(...).limit(k)`` plans as TakeOrderedAndProject: each task keeps
     its own k best and only those reach the final merge.  A game without
     factors scores NULL everywhere and yields no rows.
     """
     pred = dot("u_features", "g_features", rank)
+    users = _users(model)
+    if candidates is not None:
+        users = users.join(candidates.select("user_id"), "user_id", "left_semi")
     return (
-        with_game_vector(_users(model), model, game_id)
+        with_game_vector(users, model, game_id)
         .select(
             F.col("user_id").cast("int").alias("user_id"),
             F.lit(game_id).cast("int").alias("game_id"),
@@ -473,6 +479,12 @@ TOP_USERS_SQL = (
     "ORDER BY prediction DESC, user_id LIMIT 5000"
 )
 
+TOP_NEW_PLAYERS_SQL = (
+    f"SELECT c.user_id, c.game_id, {DOT_SQL} AS prediction FROM ({CANDIDATE_USERS_SQL}) c "
+    "JOIN user_factors u ON u.id = c.user_id JOIN game_factors g ON g.id = c.game_id "
+    "ORDER BY prediction DESC, c.user_id LIMIT 5000"
+)
+
 POSITIVE_CANDIDATES_SQL = (
     f"SELECT c.user_id, c.game_id, {DOT_SQL} AS prediction FROM ({CANDIDATE_USERS_SQL}) c "
     "JOIN user_factors u ON u.id = c.user_id JOIN game_factors g ON g.id = c.game_id "

@@ -253,6 +253,13 @@ def export_audience(spark: SparkSession, data_dir: str) -> DataFrame:
                                     AUDIENCE_SIZE)
 
 
+def export_new_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the 5,000 best-scoring players who do not play the target game yet, read back."""
+    model = load_model(spark, _saved_model_path(spark, data_dir))
+    return audience.export_new_players(table_path(data_dir, "activity"), model, TARGET_GAME,
+                                       work_path(spark, "new-players"), AUDIENCE_SIZE)
+
+
 def export_positive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the target game's positive-scoring candidates as one file, read back."""
     model = load_model(spark, _saved_model_path(spark, data_dir))

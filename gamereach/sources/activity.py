@@ -61,7 +61,7 @@ def check_columns(df: DataFrame, required: T.StructType, columns: list[str]) ->
 
 
 def load_relation(spark: SparkSession, source) -> DataFrame:
-    """Accept a DataFrame, a path to Parquet files, or a table name."""
+    """Accept a DataFrame, a path to Parquet files, a table name, or text like ``parquet.`/path` ``."""
     if isinstance(source, DataFrame):
         return source
     if looks_like_path(source):

@@ -15,5 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def looks_like_path(source: str) -> bool:
-    """A relation given as text is a path when it has a separator or a scheme."""
+    """A relation given as text is a path when it has a separator or a scheme.
+
+    Text like ``parquet.`/data/activity` `` names a format and a path, which Spark
+    resolves as it does a table name.
+    """
+    if source.endswith("`"):
+        return False
     return "/" in source or ":" in source or source.endswith(".parquet")
