@@ -29,26 +29,16 @@ from pyspark.sql import functions as F
 from gamereach.llm.chunk_dedup import without
 from gamereach.llm.line_dedup import with_keys
 from gamereach.llm.shared_keys import PACKED, PACKED_ARROW, document_batches, keys_by_document, packed_rows, runs, shard_count, to_documents, unpacked
-from gamereach.llm.text_bytes import BYTE_VALUES, column_bytes, mix, powers, ranges, row_slices
+from gamereach.llm.text_bytes import BYTE_VALUES, column_bytes, inverse_powers, mix, powers, ranges, row_slices, window_minima
 from gamereach.session import cut_lineage
 
 GRAM = 16
 #: Blocks whose suffixes are sorted together, about 2 KB each in memory, unless one gram has more.
 SORTED_BLOCKS = 10_000
-_INVERSE = np.uint64(pow(int(powers(2)[1]), -1, 1 << 64))
-_inverse = np.ones(1, np.uint64)
 #: Blocks are told apart by 48 bits among those with the same gram.
 BLOCK_BITS = np.uint64((1 << 48) - 1)
 
 
-def inverse_powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base's inverse, modulo 2**64."""
-    global _inverse
-    if len(_inverse) < n:
-        _inverse = np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(n, 4096) - 1, _INVERSE))])
-    return _inverse[:n]
-
-
 class Blocks:
     """The blocks of some texts, in order: their first passages, numbers of passages, places of their grams, grams and hashes."""
 
@@ -65,12 +55,7 @@ class Blocks:
         grams = self.hashes(np.arange(n - GRAM + 1), GRAM)
         bits = np.uint64(max(22, n.bit_length()))
         low = np.arange(len(grams), dtype=np.uint64) | (grams >> bits << bits)
-        span, reach = 1, length - GRAM + 1
-        while 2 * span <= reach:
-            low = np.minimum(low[:-span], low[span:])
-            span *= 2
-        if span < reach:
-            low = np.minimum(low[: span - reach], low[reach - span :])
+        low = window_minima(low, length - GRAM + 1)
         owner = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         edges = np.zeros(n + 1, np.int32)
         np.add.at(edges, np.maximum(offsets[:-1], offsets[1:] - length + 1), 1)

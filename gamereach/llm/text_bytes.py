@@ -29,7 +29,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 #: One random 64-bit value for each byte value.
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = np.ones(1, np.uint64)
+_inverse = np.ones(1, np.uint64)
 
 
 def powers(n: int) -> np.ndarray:
@@ -40,6 +42,23 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the hash base's inverse, modulo 2**64."""
+    global _inverse
+    if len(_inverse) < n:
+        _inverse = np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(n, 4096) - 1, _INVERSE))])
+    return _inverse[:n]
+
+
+def window_minima(values: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest of each ``reach`` values in a row."""
+    span = 1
+    while 2 * span <= reach:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: span - reach], values[reach - span :]) if span < reach else values
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text or binary column and the offset of each row; null counts as empty."""
     column = column.cast(pa.large_binary())

@@ -1,6 +1,7 @@
 """Removal of repeated texts, lines, chunks and passages, against plain versions of the same rules."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 from gamereach.llm import chunk_dedup, exact_dedup, line_dedup, substring_dedup
@@ -65,6 +66,29 @@ def test_chunks_find_shifted_passages(spark):
     assert got[2].n_removed > 0.6 * len(long) and "An insertion." in got[2].text
 
 
+def test_chunks_find_short_and_repetitive_passages(spark):
+    """Invented passages between texts of their own: all but their ends go, and nothing else."""
+    rng = random.Random(5)
+
+    def words(count):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(count))
+
+    passages = [words(51) for _ in range(200)] + [words(n) * (300 // n) for n in (1, 2, 3, 5)] + ["x" * 200]
+    rows = [(copy * 1000 + i, f"{words(20)} {p} {words(20)}") for copy in (0, 1) for i, p in enumerate(passages)]
+    got = {r.doc_id: r for r in chunk_dedup.drop_repeated_chunks(documents(spark, rows)).collect()}
+    assert all(got[i].n_removed == 0 for i in range(len(passages)))
+    for i, passage in enumerate(passages):
+        assert len(passage) - 71 <= got[1000 + i].n_removed <= len(passage) + 2
+
+
+def test_chunks_in_another_order_stay(spark):
+    """Short pieces that an earlier document holds, but never next to each other."""
+    pieces = [hashlib.sha256(str(i).encode()).hexdigest()[:40] for i in range(200)]
+    mixed = random.Random(3).sample(pieces, len(pieces))
+    got = chunk_dedup.drop_repeated_chunks(documents(spark, [(1, "".join(pieces)), (2, "".join(mixed))])).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0}
+
+
 def test_index_keeps_the_largest_of_equal_texts(spark, scratch):
     exact_dedup.open_index(spark, "text_index", f"{scratch}/index", 4)
     rows, groups = list(enumerate(texts())), defaultdict(list)
