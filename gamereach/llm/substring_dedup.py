@@ -35,18 +35,23 @@ from gamereach.session import cut_lineage
 GRAM = 16
 #: Blocks whose suffixes are sorted together, about 2 KB each in memory, unless one gram has more.
 SORTED_BLOCKS = 10_000
-#: Blocks are told apart by 48 bits among those with the same gram.
+#: Bits that tell blocks apart where their grams are compared too.
 BLOCK_BITS = np.uint64((1 << 48) - 1)
 
 
+def block_marks(gram: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """What tells the blocks of one document apart: 14 bits of the gram and 48 of the hash, above a lowest bit of 0."""
+    return (gram & np.uint64((1 << 14) - 1)) << np.uint64(49) | (key & BLOCK_BITS) << np.uint64(1)
+
+
 class Blocks:
-    """The blocks of some texts, in order: their first passages, numbers of passages, places of their grams, grams and hashes."""
+    """The blocks of some texts, in order: their first passages, numbers of passages, places of their grams, grams, hashes and marks."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         n = len(data)
         self.length = length
         self.start = self.count = self.place = np.zeros(0, np.int64)
-        self.gram = self.key = np.zeros(0, np.uint64)
+        self.gram = self.key = self.mark = np.zeros(0, np.uint64)
         self.first = np.zeros(len(offsets), np.int64)
         if n < length:
             return
@@ -71,7 +76,8 @@ class Blocks:
         self.start, self.count = begin[real], count[real]
         self.place = owner[self.start]
         self.gram = grams[self.place]
-        self.key = (self.hashes(self.start, self.count + length - 1) + self.count.astype(np.uint64)) & BLOCK_BITS
+        self.key = self.hashes(self.start, self.count + length - 1) + self.count.astype(np.uint64)
+        self.mark = block_marks(self.gram, self.key)
         self.first = np.searchsorted(self.start, offsets)
 
     def hashes(self, at: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
@@ -110,7 +116,7 @@ def multikey_order(rows: np.ndarray) -> np.ndarray:
 def judge_blocks(docs: DataFrame, length: int) -> DataFrame:
     """The blocks of each document that an earlier one holds, or that have to be compared byte by byte.
 
-    Returns ``doc_id`` and ``keys``: twice a block's hash, plus 1 where it has to be compared.
+    Returns ``doc_id`` and ``keys``: a block's mark, plus 1 where it has to be compared.
     """
     shards = shard_count(docs)
 
@@ -121,6 +127,7 @@ def judge_blocks(docs: DataFrame, length: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, key, gram in document_batches(batches, found):
             first, _ = runs(key)
+            first[1:] |= gram[1:] != gram[:-1]
             record = np.concatenate([gram.view(np.uint8).reshape(-1, 8)[:, :5], key.view(np.uint8).reshape(-1, 8)[:, :6]], axis=1)
             shard = ((gram >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
             yield from packed_rows(shard[first], doc[first], record[first], False)
@@ -146,7 +153,7 @@ def judge_blocks(docs: DataFrame, length: int) -> DataFrame:
             several &= np.add.reduceat(new_key.astype(np.int64), at) > 1
             compare[:fresh] = several[which] & ~held[:fresh]
         out = held | compare
-        found = (key[out] << np.uint64(1)) | compare[out].astype(np.uint64)
+        found = block_marks(gram[out], key[out]) | compare[out].astype(np.uint64)
         return pa.Table.from_batches(to_documents(doc[out], found.view(np.uint8).reshape(-1, 8), shards), PACKED_ARROW)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(pack, PACKED)
@@ -169,8 +176,8 @@ def compare_suffixes(docs: DataFrame, judged: DataFrame, length: int) -> DataFra
                 raw, ids, grams, out = own.tobytes(), [], [], []
                 for i in range(high - low):
                     a, b = blocks.first[i], blocks.first[i + 1]
-                    wanted = np.array(batch.column("keys")[low + i].values, np.int64).view(np.uint64) >> np.uint64(1)
-                    for k in np.flatnonzero(np.isin(blocks.key[a:b], wanted)) + a:
+                    wanted = np.array(batch.column("keys")[low + i].values, np.int64).view(np.uint64) - np.uint64(1)
+                    for k in np.flatnonzero(np.isin(blocks.mark[a:b], wanted)) + a:
                         ids.append(batch.column("doc_id")[low + i].as_py())
                         grams.append(raw[blocks.place[k] : blocks.place[k] + GRAM])
                         out.append(raw[blocks.start[k] : blocks.start[k] + blocks.count[k] + length - 1])
@@ -268,7 +275,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                         known = np.array(keys[i].values, np.int64).view(np.uint64)
                         one = known & np.uint64(1) == 1
                         a, b = blocks.first[i], blocks.first[i + 1]
-                        held = np.isin(blocks.key[a:b], known[~one] >> np.uint64(1))
+                        held = np.isin(blocks.mark[a:b], known[~one])
                         start = blocks.passages(np.flatnonzero(held) + a)
                         if one.any():
                             rest = blocks.passages(np.flatnonzero(~held) + a)

@@ -49,6 +49,15 @@ def test_passages_of_earlier_documents_go(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
+def test_blocks_with_nearly_equal_hashes_stay(spark):
+    """Texts made up so that the hashes of each pair agree in their last 48 bits."""
+    a, b = "....o.......v.......l.......h.......w.......d.....", "....u.......m.......b.......4.......t.......o....."
+    c, d = "....6.......3.......g.......s.......d.......b.....", "....g.......5.......y.......g.......a.......j....."
+    rows = [(1, a), (2, b), (3, c), (4, c), (4, d)]
+    got = substring_dedup.drop_repeated_passages(documents(spark, rows).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, a), (2, b), (3, c), (4, ""), (4, d)]
+
+
 def test_common_gram_over_many_buckets(spark):
     """Blocks around one phrase that every document has, dealt over more buckets than one."""
     phrase = "the very same phrase stands in each of them, word for word"
