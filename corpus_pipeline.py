@@ -26,11 +26,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share four fifths of their five-word shingles.
 
-    Of rows that share an id one stays; all rows without an id stay.
+    Different texts under one id are documents of their own.  Of rows that share
+    an id and a text one stays; all rows without an id stay.
     """
-    kept = near_duplicates.link_documents(docs, n=5, percent=80).where("doc_id = component_id").select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    first = docs.join(kept.hint("shuffle_hash"), F.col("doc_id") == F.col("kept_id")).select(*docs.columns).dropDuplicates(["doc_id"])
+    text_key = F.xxhash64("text")
+    shared = cut_lineage(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("shared_id")).agg(
+        F.min(text_key).alias("low"), F.max(text_key).alias("high")).where("low < high").select("shared_id"), "shared-ids")
+    keyed = docs.where("doc_id is not null").join(
+        sized_broadcast(shared, 1_000_000), F.col("doc_id") == F.col("shared_id"), "left").withColumn(
+        "row_key", F.when(F.col("shared_id").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text")))
+    links = near_duplicates.link_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), n=5, percent=80).select(
+        F.col("doc_id").alias("linked_key"), "component_id")
+    kept = keyed.select("doc_id", "row_key").join(links.distinct().hint("shuffle_hash"), F.col("row_key") == F.col("linked_key")).groupBy(
+        "component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select(F.col("first.row_key").alias("kept_key"))
+    first = keyed.join(kept.hint("shuffle_hash"), F.col("row_key") == F.col("kept_key")).dropDuplicates(["row_key"]).select(*docs.columns)
     return first.unionByName(docs.where("doc_id is null"))
 
 
