@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.llm import chunk_dedup, decontamination, exact_dedup, line_dedup, mixing, near_duplicates, quality, substring_dedup
+from gamereach.llm import chunk_dedup, decontamination, exact_dedup, line_dedup, mixing, near_duplicates, personal_data, quality, resampling
+from gamereach.llm import substring_dedup
 from gamereach.llm import token_counts as counts
 from gamereach.llm import token_files as files
 from gamereach.session import work_path
@@ -86,3 +87,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(docs, _table(spark, folder, "labels").where(~held_out()))
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of all documents by their likeness to the benchmark, word by word."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find mail and network addresses, card and phone numbers in all documents, by form and by context.
+
+    Counts and ``base_sha256`` are of identifiers of a fixed form; ``spans`` has all.
+    """
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(text(F.col("base")), 256).alias("base_sha256"),
+                        text(F.sort_array(F.concat("base", "found"))).alias("spans"))
