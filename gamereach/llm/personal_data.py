@@ -50,9 +50,8 @@ def is_valid(kind: Column, match: Column) -> Column:
 
 def matches(text: Column, kind: str, form: str) -> Column:
     """All matches of a form, each with the length of the text since the last one and the words around it."""
-    gaps = F.split(text, form, -1)
 
-    def described(match: Column, i: Column) -> Column:
+    def described(gaps: Column, match: Column, i: Column) -> Column:
         gap = F.get(gaps, i)
         before = F.regexp_extract(F.lower(F.right(gap, F.lit(CONTEXT))), r"(?:(\p{L}+)[^\p{L}]+)?(\p{L}+)[^\p{L}]*$", 0)
         after = F.regexp_extract(F.lower(F.left(F.get(gaps, i + 1), F.lit(CONTEXT))), r"\p{L}+", 0)
@@ -60,7 +59,9 @@ def matches(text: Column, kind: str, form: str) -> Column:
                         F.regexp_extract_all(before, F.lit(r"\p{L}+"), F.lit(0)).alias("before"), after.alias("after"))
 
     worth = F.contains(text, F.lit("@")) if kind == "email" else text.rlike(r"@|[(\[]at[)\]]") if kind == "address" else text.rlike("[0-9]")
-    return F.when(worth, F.transform(F.regexp_extract_all(text, F.lit(form), F.lit(0)), described))
+    # The outer function names both arrays, so that they are made once and not again for each match.
+    both = F.struct(F.split(text, form, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("matches"))
+    return F.when(worth, F.flatten(F.transform(F.array(both), lambda b: F.transform(b["matches"], lambda m, i: described(b["gaps"], m, i)))))
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -77,9 +78,9 @@ def occurrences(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("row", "kind").orderBy("i")
     placed = found.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far)).withColumn(
         "start", F.col("end") - F.length("match")).withColumn("known", F.coalesce(is_valid(F.col("kind"), F.col("match")), F.lit(False)))
-    by_start = Window.partitionBy("row").orderBy("start")
-    earlier = F.max(F.when(F.col("known"), F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
-    later = F.min(F.when(F.col("known"), F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
+    # Both are running values: Spark works out a frame that starts at each row anew for every row.
+    earlier = F.max(F.when(F.col("known"), F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    later = F.min(F.when(F.col("known"), F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
     free = (F.coalesce(earlier, F.lit(0)) <= F.col("start")) & (F.coalesce(later, F.col("end")) >= F.col("end"))
     return cut_lineage(placed.withColumn("open", F.coalesce(F.col("kind").isin(*LOOSE_FORMS) & free, F.lit(False))), "identifiers")
 
