@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gamereach.llm.line_index import LineIndex
 from gamereach.llm.shared_keys import earlier_keys
-from gamereach.llm.text_bytes import BYTE_VALUES, LOWER, SPACE, column_bytes, row_slices, span_hashes
+from gamereach.llm.text_bytes import LOWER, SPACE, SPAN_VALUES, column_bytes, row_slices, span_hashes
 
 SHORTEST_LINE = 10
 
@@ -48,7 +48,7 @@ def lines(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndar
     edges[end[full]] -= 1
     inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
     values[inside] = LOWER[data[inside]]
-    weights = BYTE_VALUES.copy()
+    weights = SPAN_VALUES.copy()
     weights[0] = 0
     keys = np.zeros(len(starts), np.uint64)
     # Bytes outside the keys count as 0; a text's own zero bytes are told apart by the key's length.

@@ -141,7 +141,7 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.8, rounds: int = 3
     new = found.where("open").select("row", "start", "end", value_name(F.col("match")).alias("value")).join(values, "value").select(
         "row", F.lit(None).cast("long").alias("doc_id"), F.col("told").alias("kind"), "start", "end", F.lit(False).alias("known"))
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    span = F.struct(number.alias("kind"), F.col("start").cast("long"), F.col("end").cast("long"))
+    span = F.struct(number.alias("kind"), F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"))
     told = F.lit(False).alias("told")
     spans = found.select("row", "doc_id", "kind", "start", "end", "known", told).unionByName(new.withColumn("told", F.lit(True)))
     return spans.groupBy("row").agg(

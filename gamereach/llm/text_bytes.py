@@ -32,6 +32,18 @@ _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = np.ones(1, np.uint64)
 _inverse = np.ones(1, np.uint64)
+_places = np.zeros(0, np.uint64)
+#: Values for hashes of whole spans.  They all differ in their last eight bits, so that the difference of two of them
+#: times a random number stays random.
+SPAN_VALUES = (BYTE_VALUES & ~np.uint64(255)) | (np.arange(1, 257, dtype=np.uint64) & np.uint64(255))
+
+
+def place_values(n: int) -> np.ndarray:
+    """A random 64-bit number for each of the first ``n`` places of a span."""
+    global _places
+    if len(_places) < n:
+        _places = mix(np.arange(1, max(n, 4096) + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+    return _places[:n]
 
 
 def powers(n: int) -> np.ndarray:
@@ -79,9 +91,12 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
         low = min(high, rows)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = SPAN_VALUES) -> np.ndarray:
     """A 64-bit hash of each span of ``data``; a span ends where the next one starts.
 
+    Each place of a span has a random factor of its own: with the powers of one
+    base, long texts of two letters in a pattern would share their hash.
+
     ``values`` holds the value of each byte; bytes of value 0 behind a span's
     text don't change its hash.
     """
@@ -90,10 +105,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE_
     lengths = np.diff(starts, append=len(data))
     first = np.repeat(starts.astype(np.int32), lengths)
     place = np.arange(starts[0], len(data), dtype=np.int32) - first
-    return mix(np.add.reduceat(values[data[starts[0] :]] * powers(int(lengths.max()))[place], starts - starts[0]))
+    return mix(np.add.reduceat(values[data[starts[0] :]] * place_values(int(lengths.max()))[place], starts - starts[0]))
 
 
-WORD_VALUES = np.where(SPACE, np.uint64(0), BYTE_VALUES[LOWER])
+WORD_VALUES = np.where(SPACE, np.uint64(0), SPAN_VALUES[LOWER])
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
