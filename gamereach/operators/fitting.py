@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.session import checkpoint_root
+from gamereach.session import checkpoint_root, cut_lineage
 from gamereach.sources.factors import FactorModel, from_tables
 
 INT_MAX = 2147483647
+# Pairs of user and item blocks that an input task of a fit keeps buffers for, about 150 bytes each.
+BLOCK_PAIRS = 1 << 18
+LEAST_ITEM_BLOCKS = 64
 
 # Settings of the nonnegative fit on log-damped spend.
 NONNEGATIVE_RANK = 60
@@ -63,14 +66,59 @@ def als_input(ratings: DataFrame) -> DataFrame:
     )
 
 
-def default_blocks(spark) -> tuple[int, int]:
-    """User and item block counts from ``spark.sql.shuffle.partitions``.
+def default_blocks(spark, games: int) -> tuple[int, int]:
+    """User and item block counts from ``spark.sql.shuffle.partitions`` and the number of games.
 
-    A configured value rather than the cluster's core count, so a fit
-    repeats exactly on any cluster run with the same configuration.
+    Each input task of a fit keeps a buffer for every pair of a user and an
+    item block, so their product is bounded by ``BLOCK_PAIRS``; item blocks
+    give way first, down to ``LEAST_ITEM_BLOCKS``.  A configured value rather
+    than the cluster's core count, so a fit repeats exactly on any cluster
+    run with the same configuration.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, partitions), max(1, partitions)
+    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    items = max(1, min(games, partitions, max(LEAST_ITEM_BLOCKS, BLOCK_PAIRS // partitions)))
+    return min(partitions, BLOCK_PAIRS // items), items
+
+
+@dataclass
+class Observations:
+    """Ratings made ready for any number of fits; ``ratings`` is a written table."""
+
+    ratings: DataFrame  # every rating, with ids as the solver takes them
+    positive: DataFrame  # those of players and games with a positive rating, without zeros
+    games: int  # games with a positive rating
+
+
+def observe(ratings: DataFrame) -> Observations:
+    """Write ratings once and set apart what an implicit fit learns from.
+
+    A rating of 0 adds nothing to an implicit fit, and players or games
+    without a positive rating get zero vectors.  Such players and games have
+    no regularization either, which can make the solver fail on them, so they
+    stay out of the fit.
+    """
+    rows = cut_lineage(als_input(ratings), "ratings")
+    liked = rows.where(F.col("rating") > 0)
+    games = cut_lineage(liked.select("game_id").distinct(), "rated-games")
+    # Refunds are few; they count only where both sides take part in the fit.
+    disliked = rows.where(F.col("rating") < 0).join(games, "game_id", "left_semi").join(
+        liked.select("user_id"), "user_id", "left_semi")
+    return Observations(rows, liked.unionByName(disliked.select(*liked.columns)), games.count())
+
+
+@dataclass
+class FittedModel:
+    """Both sides of a fitted model, one row per rated player and game: ``id, features``."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+
+def with_zero_vectors(factors: DataFrame, rated: DataFrame, column: str, rank: int) -> DataFrame:
+    """The factors, and a zero vector for every rated id that has none."""
+    missing = rated.select(F.col(column).alias("id")).distinct().join(factors.select("id"), "id", "left_anti")
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), rank)
+    return factors.unionByName(missing.select("id", zeros.alias("features")))
 
 
 def estimator(settings: FitSettings, user_blocks: int, item_blocks: int) -> ALS:
@@ -92,23 +140,39 @@ def estimator(settings: FitSettings, user_blocks: int, item_blocks: int) -> ALS:
     )
 
 
-def fit(ratings: DataFrame, settings: FitSettings) -> ALSModel:
-    """Fit one model; repeated rating rows each count, as separate observations."""
-    spark = ratings.sparkSession
+def fit(ratings: DataFrame | Observations, settings: FitSettings) -> FittedModel:
+    """Fit one model; repeated rating rows each count, as separate observations.
+
+    For several fits of the same ratings pass what :func:`observe` returns.
+    An implicit fit without any positive rating has only zero vectors.
+    """
+    seen = ratings if isinstance(ratings, Observations) else observe(ratings)
+    spark = seen.ratings.sparkSession
     checkpoint_root(spark)
-    if settings.blocks:
-        user_blocks = item_blocks = settings.blocks
+    if not settings.implicit:
+        games = seen.ratings.select("game_id").distinct().count()
+        model = estimator(settings, *_blocks(spark, settings, games)).fit(seen.ratings)
+        return FittedModel(model.userFactors, model.itemFactors)
+    if settings.rank > 0 and not seen.games:
+        nothing = spark.createDataFrame([], "id int, features array<float>")
+        sides = nothing, nothing
     else:
-        user_blocks, item_blocks = default_blocks(spark)
-    return estimator(settings, user_blocks, item_blocks).fit(als_input(ratings))
+        model = estimator(settings, *_blocks(spark, settings, seen.games)).fit(seen.positive)
+        sides = model.userFactors, model.itemFactors
+    return FittedModel(with_zero_vectors(sides[0], seen.ratings, "user_id", settings.rank),
+                       with_zero_vectors(sides[1], seen.ratings, "game_id", settings.rank))
+
+
+def _blocks(spark, settings: FitSettings, games: int) -> tuple[int, int]:
+    return (settings.blocks, settings.blocks) if settings.blocks else default_blocks(spark, games)
 
 
-def to_factor_model(model: ALSModel) -> FactorModel:
+def to_factor_model(model: FittedModel) -> FactorModel:
     return from_tables(model.userFactors, model.itemFactors)
 
 
-def fit_implicit(ratings: DataFrame, rank: int, reg_param: float, alpha: float,
-                 iterations: int = ITERATIONS, seed: int = 42, blocks: int | None = None) -> ALSModel:
+def fit_implicit(ratings: DataFrame | Observations, rank: int, reg_param: float, alpha: float,
+                 iterations: int = ITERATIONS, seed: int = 42, blocks: int | None = None) -> FittedModel:
     return fit(ratings, FitSettings(rank, reg_param, alpha, iterations, seed, blocks=blocks))
 
 
@@ -118,7 +182,7 @@ def finite_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def fit_nonnegative(ratings: DataFrame, seed: int = 42, blocks: int | None = None,
-                    rank: int = NONNEGATIVE_RANK, iterations: int = NONNEGATIVE_ITERATIONS) -> ALSModel:
+                    rank: int = NONNEGATIVE_RANK, iterations: int = NONNEGATIVE_ITERATIONS) -> FittedModel:
     """Nonnegative implicit fit; ratings that are not finite numbers are left out."""
     settings = FitSettings(
         rank, NONNEGATIVE_REG_PARAM, NONNEGATIVE_ALPHA, iterations, seed,
@@ -128,7 +192,7 @@ def fit_nonnegative(ratings: DataFrame, seed: int = 42, blocks: int | None = Non
 
 
 def fit_explicit(ratings: DataFrame, seed: int = 42, blocks: int | None = None,
-                 rank: int = EXPLICIT_RANK, iterations: int = EXPLICIT_ITERATIONS) -> ALSModel:
+                 rank: int = EXPLICIT_RANK, iterations: int = EXPLICIT_ITERATIONS) -> FittedModel:
     """Least squares on the observed ratings only (zero ratings are observed zeros)."""
     settings = FitSettings(
         rank, EXPLICIT_REG_PARAM, 1.0, iterations, seed, implicit=False, blocks=blocks
@@ -136,6 +200,6 @@ def fit_explicit(ratings: DataFrame, seed: int = 42, blocks: int | None = None,
     return fit(ratings, settings)
 
 
-def factor_sides(model: ALSModel) -> DataFrame:
+def factor_sides(model: FittedModel) -> DataFrame:
     """``side, id, features`` rows of a fitted model, players then games."""
     return to_factor_model(model).sides()

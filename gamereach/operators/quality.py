@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from gamereach.functions.ratings import ACTIVE_MIN_DAYS, TARGET_AREA, TARGET_PLATFORM, in_segment
 from gamereach.session import repeat_rows
 from gamereach.sources.activity import KEY_COLUMNS, ROW_COLUMNS
-from gamereach.sources.mergeable import add_batch, read_merged
+from gamereach.sources.batches import add_batch, read_merged
 
 INT_MAX = 2147483647
 # Ordering of deliveries for one key: newest first, then the larger totals.
@@ -144,8 +144,8 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 def upsert_activity(batch: DataFrame, target_path: str, batch_number: int | None = None) -> None:
     """Merge a delivery batch into the current-state table at ``target_path``.
 
-    The table is kept in mergeable parts, so a batch writes its own newest rows
-    and now and then merges earlier parts; it does not read the whole table.
+    The table is kept by batches, so a batch writes only its own newest rows and
+    does not read the table.
     Late batches, repeated batches and a stop at any moment leave the same table.
     """
     add_batch(batch, target_path, latest_per_key, batch_number)

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from gamereach.functions.ratings import TARGET_AREA, TARGET_PLATFORM, in_segment
 from gamereach.functions.scoring import dot
-from gamereach.session import sized_broadcast
+from gamereach.session import cut_lineage, sized_broadcast
 from gamereach.sources.factors import FactorModel
 
 # Upper bound on game-side rows that may be broadcast to every task.
@@ -195,6 +195,79 @@ def positive_candidates_all_games(activity: DataFrame, model: FactorModel,
     return players.mapInPandas(_positive_unplayed(game_ids, game_vecs), _CANDIDATE_SCHEMA)
 
 
+# Games offered to each player.
+OFFERS = 10
+
+
+def _best_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray, n: int):
+    """A mapInPandas function keeping each player's n best games that they do not play."""
+    order = np.argsort(game_ids, kind="stable")
+    ids, vectors = game_ids[order], game_vecs[order]
+
+    def run(batches):
+        for pdf in batches if len(ids) and n > 0 else ():
+            # As many players at once as give a million scores.
+            for low in range(0, len(pdf), max(1, 1_000_000 // len(ids))):
+                part = pdf.iloc[low : low + max(1, 1_000_000 // len(ids))]
+                scores = _sequential_scores(np.stack(part["u_features"].to_numpy()), vectors, np.float64)
+                played = part["_played"].to_numpy()
+                owner = np.repeat(np.arange(len(part)), [len(p) for p in played])
+                flat = np.concatenate(played).astype(np.int64)
+                at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
+                known = ids[at] == flat
+                open_games = np.ones(scores.shape, bool)
+                open_games[owner[known], at[known]] = False
+                # A stable sort leaves equal scores in the order of their ids; played games come last.
+                best = np.lexsort((-scores, ~open_games), axis=1)[:, :n]
+                rows, place = np.nonzero(np.take_along_axis(open_games, best, axis=1))
+                games = best[rows, place]
+                yield pd.DataFrame({
+                    "user_id": part["user_id"].to_numpy().astype(np.int64)[rows], "game_id": ids[games].astype(np.int32),
+                    "prediction": scores[rows, games], "position": (place + 1).astype(np.int32)})
+
+    return run
+
+
+def next_games_for_players(activity: DataFrame, model: FactorModel, n: int = OFFERS, platform: int = TARGET_PLATFORM,
+                           area: str = TARGET_AREA, rank: int | None = None) -> DataFrame:
+    """For each modelled in-segment player, the n best-scoring games that they do not play yet.
+
+    Only games that somebody in the segment plays are offered.  Ties go to the
+    smaller game id.  Players are grouped once by id; each task scores its own
+    against the whole game side, so no table of all pairs is made.
+    """
+    seg = _segment(activity, platform, area)
+    played = seg.groupBy("user_id").agg(F.collect_set("game_id").alias("_played"))
+    offered = FactorModel(model.users, model.games.join(seg.select(F.col("game_id").alias("id")).distinct(), "id", "left_semi"))
+    game_ids, game_vecs = _local_game_matrix(offered, rank)
+    return played.join(_users(model).where("u_features is not null"), "user_id").mapInPandas(
+        _best_unplayed(game_ids, game_vecs, n), "user_id long, game_id int, prediction double, position int")
+
+
+def audience_quality(labels: DataFrame, model: FactorModel, k: int = AUDIENCE_SIZE, rank: int | None = None) -> DataFrame:
+    """Per modelled game, how much likelier its k best-scoring players are to be positive than all players.
+
+    ``labels`` has ``user_id``, ``game_id`` and ``rating``; a player is positive
+    for a game if one of their ratings for it is above 0.  ``lift`` is the rate
+    of positives in the audience over that among all modelled players.  Rates
+    without a denominator are NaN.
+    """
+    positive = cut_lineage(labels.where(F.col("rating") > 0).select("user_id", "game_id").distinct().join(
+        model.users.select(F.col("id").alias("user_id")), "user_id", "left_semi"), "positive-players")
+    audience = audience_all_games(model, k, rank).select(F.col("player").cast("long").alias("user_id"), F.col("game").alias("game_id"))
+    reached = audience.join(positive.withColumn("hit", F.lit(1)), ["user_id", "game_id"], "left").groupBy("game_id").agg(
+        F.count("*").alias("audience"), F.count("hit").alias("hits"))
+    counted = (model.games.select(F.col("id").alias("game_id")).join(positive.groupBy("game_id").agg(F.count("*").alias("positives")), "game_id", "left")
+               .join(reached, "game_id", "left").withColumn("players", model.users.select(F.count("*")).scalar()).na.fill(0))
+
+    def share(top: str, bottom: str) -> Column:
+        return F.when(F.col(bottom) != 0, F.col(top) / F.col(bottom)).otherwise(float("nan"))
+
+    return counted.select(
+        "game_id", "players", "positives", "audience", "hits", share("hits", "audience").alias("hit_rate"),
+        share("positives", "players").alias("base_rate")).withColumn("lift", share("hit_rate", "base_rate"))
+
+
 def top_users_for_game(model: FactorModel, game_id: int, k: int = AUDIENCE_SIZE,
                        rank: int | None = None, candidates: DataFrame | None = None) -> DataFrame:
     """The k players with the highest score for the game; ties go to the smaller id.
@@ -515,3 +588,25 @@ COLD_START_SQL = (
     "UNION ALL SELECT 'game', CAST(game_id AS BIGINT), count(*) FROM seg "
     "WHERE game_id NOT IN (SELECT id FROM game_factors) GROUP BY game_id"
 )
+
+NEXT_GAMES_SQL = (
+    f"WITH seg AS (SELECT DISTINCT user_id, game_id FROM activity WHERE {SEGMENT_SQL}), "
+    "players AS (SELECT DISTINCT user_id FROM seg), offered AS (SELECT DISTINCT game_id FROM seg), "
+    f"scored AS (SELECT u.id AS user_id, g.id AS game_id, {DOT_SQL} AS prediction FROM players p "
+    "JOIN user_factors u ON u.id = p.user_id CROSS JOIN game_factors g SEMI JOIN offered o ON o.game_id = g.id), "
+    "open AS (SELECT s.* FROM scored s ANTI JOIN seg ON seg.user_id = s.user_id AND seg.game_id = s.game_id) "
+    "SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, game_id) AS INTEGER) "
+    "AS position FROM open) WHERE position <= 10"
+)
+AUDIENCE_QUALITY_SQL = (
+    f"WITH pos AS (SELECT DISTINCT user_id, game_id FROM activity WHERE {SEGMENT_SQL} AND save_sum_game > 0 "
+    "AND user_id IN (SELECT id FROM user_factors)), "
+    f"top AS ({AUDIENCE_ALL_GAMES_SQL}), "
+    "c AS (SELECT g.id AS game_id, (SELECT count(*) FROM user_factors) AS players, "
+    "(SELECT count(*) FROM pos WHERE pos.game_id = g.id) AS positives, "
+    "(SELECT count(*) FROM top WHERE top.game = g.id) AS audience, "
+    "(SELECT count(*) FROM top JOIN pos ON pos.user_id = top.player AND pos.game_id = top.game WHERE top.game = g.id) AS hits "
+    "FROM game_factors g), r AS (SELECT *, coalesce(hits / nullif(audience, 0), 'NaN'::DOUBLE) AS hit_rate, "
+    "coalesce(positives / nullif(players, 0), 'NaN'::DOUBLE) AS base_rate FROM c) "
+    "SELECT *, coalesce(hit_rate / nullif(base_rate, 0), 'NaN'::DOUBLE) AS lift FROM r"
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -106,6 +106,18 @@ def improving_rows(log: DataFrame, last_f: float = 0.0,
     return replay.where(F.col("_f").isNotNull() & (F.col("_f") > F.col("_bar"))).select(*log.columns)
 
 
+def best_trial(log: DataFrame, **wanted) -> Row | None:
+    """The current trial with the greatest numeric F1 (ties: smaller run, then trial), or None.
+
+    ``wanted`` names columns and the values they must have; None allows any.
+    """
+    current = clean_trial_log(log).where(is_number("f"))
+    for column, value in wanted.items():
+        if value is not None:
+            current = current.where(F.col(column) == F.lit(value))
+    return current.orderBy(F.desc("f"), "run_id", "trial").limit(1).first()
+
+
 def best_trial_per_run(log: DataFrame) -> DataFrame:
     """Per run, the current trial with the greatest numeric F1 (ties: smaller trial)."""
     cols = ["search", "mode", "game_id", "trial", "rank", "reg_param", "alpha", "f"]
@@ -204,14 +216,21 @@ GRIDS = {
 SEARCH_GRID = {"findall": "global", "findgame": "game"}
 
 
-def _permutation(n: int, seed: int) -> tuple[int, int]:
-    """Coefficients (a, b) of the bijection i -> (a*i + b) mod n chosen by ``seed``."""
-    mix = (seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) & ((1 << 64) - 1)
-    a = 1 + mix % max(1, n - 1)
-    while math.gcd(a, n) != 1:
-        a += 1
-    b = (mix >> 21) % n
-    return a, b
+def _shuffled(index: Column, n: int, seed: int) -> Column:
+    """Another number below ``n`` for each number below ``n``, as if drawn at random.
+
+    The number is cut into two digits, of bases whose product is ``n``.  Each
+    in turn is shifted by a hash of the other, which can be undone step by
+    step, so no two numbers meet (a Feistel network).
+    """
+    low = next(d for d in range(math.isqrt(n), 0, -1) if n % d == 0)
+    bases = [low, n // low]
+    digits = [F.floor(index / F.lit(bases[1])), index % F.lit(bases[1])]
+    for step in range(6):
+        own, other = step % 2, 1 - step % 2
+        shift = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), digits[other].cast("long")), F.lit(bases[own]))
+        digits[own] = (digits[own] + shift) % F.lit(bases[own])
+    return digits[0] * F.lit(bases[1]) + digits[1]
 
 
 def resolve_grid(grid: str | Grid) -> Grid:
@@ -221,20 +240,19 @@ def resolve_grid(grid: str | Grid) -> Grid:
 def grid_candidates(spark: SparkSession, grid: str | Grid, seed: int) -> DataFrame:
     """Every combination of the grid once, numbered 1..N in a seed-shuffled order.
 
-    The order is an affine bijection of the combination index, computed per
+    The order is a keyed permutation of the combination index, computed per
     row: no sort, no single-task window, and the same seed always gives the
     same numbering.  Lambda and alpha are the nearest doubles to their
     decimals (hundredths divided by 100).
     """
     g = resolve_grid(grid)
     n = g.size
-    a, b = _permutation(n, seed)
     idx = F.col("id")
     per_rank = g.reg_count * g.alpha_count
     reg_i = F.floor(idx / F.lit(g.alpha_count)) % F.lit(g.reg_count)
     alpha_j = idx % F.lit(g.alpha_count)
     return spark.range(n).select(
-        ((idx * F.lit(a) + F.lit(b)) % F.lit(n) + 1).cast("int").alias("trial"),
+        (_shuffled(idx, n, seed) + 1).cast("int").alias("trial"),
         (F.floor(idx / F.lit(per_rank)) + F.lit(g.rank_lo)).cast("int").alias("rank"),
         ((F.lit(g.reg_start) + F.lit(g.reg_step) * reg_i).cast("double") / F.lit(100.0)).alias(
             "reg_param"

@@ -9,6 +9,7 @@ from gamereach.operators.scoring import (
     AUDIENCE_SIZE, POSITIVE_CANDIDATES_SQL, TOP_NEW_PLAYERS_SQL, TOP_USERS_SQL, candidate_users,
     positive_candidates, top_users_for_game,
 )
+from gamereach.session import cut_lineage
 from gamereach.sources.activity import scan_activity
 from gamereach.sources.factors import FactorModel
 
@@ -26,10 +27,11 @@ def _as_audience(df: DataFrame) -> DataFrame:
 def write_audience(audience: DataFrame, path: str, files: int = 1) -> DataFrame:
     """Replace ``path`` with the audience in ``files`` Parquet files and read it back.
 
-    ``repartition`` (not ``coalesce``) keeps the work before the write
-    parallel; only the final write runs in ``files`` tasks.
+    The audience is worked out before anything is replaced.
+
+    Only the final write runs in ``files`` tasks.
     """
-    audience.repartition(files).write.mode("overwrite").parquet(path)
+    cut_lineage(audience, "audience").repartition(files).write.mode("overwrite").parquet(path)
     return audience.sparkSession.read.parquet(path)
 
 

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.operators import fitting
 from gamereach.operators.ratings import ratings_by_mode
 from gamereach.sources.activity import JOB_COLUMNS, scan_activity
+from gamereach.sources.factors import load_model
 
 
-def save_model(model: ALSModel, path: str) -> None:
-    """Replace whatever is at ``path`` with the model."""
-    model.write().overwrite().save(path)
-
-
-def load_fitted(path: str) -> ALSModel:
-    return ALSModel.load(path)
+def save_model(model: fitting.FittedModel, path: str) -> DataFrame:
+    """Replace whatever model is at ``path``, and return both sides read back."""
+    saved = fitting.to_factor_model(model)
+    saved.save(path)
+    return load_model(saved.users.sparkSession, path).sides()
 
 
 def train_model(activity, mode: str, rank: int, reg_param: float, alpha: float,
@@ -34,8 +32,7 @@ def train_model(activity, mode: str, rank: int, reg_param: float, alpha: float,
     df = scan_activity(_spark(activity), activity, JOB_COLUMNS)
     ratings = ratings_by_mode(df, "training", mode)
     model = fitting.fit_implicit(ratings, rank, reg_param, alpha, iterations, seed, blocks)
-    save_model(model, output_path)
-    return fitting.factor_sides(load_fitted(output_path))
+    return save_model(model, output_path)
 
 
 @dataclass
@@ -54,8 +51,7 @@ def train_normalized_model(activity, mode: str, output_path: str, seed: int = 42
     r = F.col("rating")
     left_out = ratings.where(F.isnan(r) | (F.abs(r) == F.lit(float("inf")))).count()
     model = fitting.fit_nonnegative(ratings, seed, blocks, rank, iterations)
-    save_model(model, output_path)
-    return NormalizedTraining(fitting.factor_sides(load_fitted(output_path)), left_out)
+    return NormalizedTraining(save_model(model, output_path), left_out)
 
 
 def _spark(activity):

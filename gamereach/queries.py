@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.operators import approx, dumps, fitting, metrics, quality, ratings, scoring
+from gamereach.operators import approx, dumps, extending, fitting, metrics, quality, ratings, scoring
 from gamereach.operators import splits, trials
-from gamereach.plans import audience, search, training
+from gamereach.plans import audience, campaign, search, training
 from gamereach.session import work_path
 from gamereach.sources.activity import JOB_COLUMNS, ROW_COLUMNS, scan_activity as scan
 from gamereach.sources.catalog import read_table, table_path
@@ -220,6 +220,30 @@ def audience_all_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.audience_all_games(model, AUDIENCE_SIZE, model.rank)
 
 
+def next_games_for_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every modelled in-segment player, the ten best-scoring games they do not play yet."""
+    model = _model(spark, data_dir)
+    return scoring.next_games_for_players(_activity(spark, data_dir), model, rank=model.rank)
+
+
+def audience_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per modelled game, how much likelier its 5,000 best players are to pay than all players."""
+    model = _model(spark, data_dir)
+    return scoring.audience_quality(_labels(spark, data_dir), model, AUDIENCE_SIZE, model.rank)
+
+
+def best_threshold_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, the score cut that tells its payers best."""
+    return metrics.best_threshold_by_game(_scored(spark, data_dir))
+
+
+def extend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give players and games that the saved model lacks a vector, save the result and read it back."""
+    path = work_path(spark, "extended-model")
+    extending.extend_model(_labels(spark, data_dir), _model(spark, data_dir), QUICK_REG_PARAM, QUICK_ALPHA).save(path)
+    return load_model(spark, path).sides().withColumn("id", F.col("id").cast("long"))
+
+
 def approx_top_users_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the 5,000 best players for the target game, with most players scored in float32."""
     model = _model(spark, data_dir)
@@ -403,6 +427,20 @@ def resume_search(spark: SparkSession, data_dir: str) -> DataFrame:
                                 _quick_search(), log_path=work_path(spark, "trial-log"))
 
 
+def retest_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the log's best trial on five fresh splits."""
+    return search.retest_best_trial(_activity(spark, data_dir), _log(spark, data_dir), seed=SEED)
+
+
+def campaign_from_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit with the best logged per-game trial, save the model and export that game's top 5,000 players."""
+    made = campaign.campaign_from_search(_activity(spark, data_dir), _log(spark, data_dir), work_path(spark, "campaign-model"),
+                                         work_path(spark, "campaign-audience"), k=AUDIENCE_SIZE, seed=SEED)
+    used = spark.createDataFrame([made.trial], _log(spark, data_dir).schema)
+    _report(used.select("run_id", "trial", "game_id", "mode", "rank", "reg_param", "alpha", "f"), "campaign-trial")
+    return made.audience
+
+
 def trial_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the folder's logged trials that improved their run to a new log, and read it."""
     path = work_path(spark, "trial-log")

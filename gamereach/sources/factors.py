@@ -9,6 +9,7 @@ models.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 USER_DIR = "user_factors"
 GAME_DIR = "game_factors"
+VERSIONS_DIR = "versions"
 
 
 @dataclass
@@ -30,9 +32,18 @@ class FactorModel:
         return None if row is None or row["r"] is None or row["r"] < 0 else int(row["r"])
 
     def save(self, path: str) -> None:
-        """Write both sides below ``path``, replacing whatever model was there."""
-        self.users.write.mode("overwrite").parquet(f"{path}/{USER_DIR}")
-        self.games.write.mode("overwrite").parquet(f"{path}/{GAME_DIR}")
+        """Replace the model at ``path`` by this one.
+
+        Each save is a folder of its own, which counts once a file of the
+        model's folder names it.  A save that stops half-way changes nothing,
+        and readers never see the sides of two models together.
+        """
+        spark, version = self.users.sparkSession, f"model-{uuid.uuid4().hex}"
+        self.users.write.parquet(f"{path}/{version}/{USER_DIR}")
+        self.games.write.parquet(f"{path}/{version}/{GAME_DIR}")
+        number = (_current(spark, path) or (0, ""))[0] + 1
+        row = spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(version).alias("version"))
+        row.coalesce(1).write.mode("append").parquet(f"{path}/{VERSIONS_DIR}")
 
     def sides(self) -> DataFrame:
         """Both sides in one table: ``side`` ('user' or 'game'), ``id`` int, ``features``."""
@@ -53,15 +64,25 @@ def from_tables(users: DataFrame, games: DataFrame) -> FactorModel:
     return FactorModel(normalize_factors(users, "bigint"), normalize_factors(games, "int"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the model saved last at ``path``."""
+    if not _exists(spark, f"{path}/{VERSIONS_DIR}"):
+        return None
+    row = spark.read.schema("number long, version string").parquet(f"{path}/{VERSIONS_DIR}").agg(F.max(F.struct("number", "version"))).first()[0]
+    return (row["number"], row["version"]) if row else None
+
+
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """Load a model saved by :meth:`FactorModel.save` or by ``ALSModel.save``."""
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    hpath = jvm_fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm_fs.Path(f"{path}/{USER_DIR}")):
-        return from_tables(
-            spark.read.parquet(f"{path}/{USER_DIR}"), spark.read.parquet(f"{path}/{GAME_DIR}")
-        )
+    current = _current(spark, path)
+    folder = f"{path}/{current[1]}" if current else path
+    if _exists(spark, f"{folder}/{USER_DIR}"):
+        return load_model_tables(spark, f"{folder}/{USER_DIR}", f"{folder}/{GAME_DIR}")
     from pyspark.ml.recommendation import ALSModel
 
     als = ALSModel.load(path)

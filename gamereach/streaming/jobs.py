@@ -23,7 +23,7 @@ from gamereach.operators.trials import improving_rows
 from gamereach.sources.activity import ACTIVITY_SCHEMA
 from gamereach.sources.dumps import classify_lines
 from gamereach.sources.factors import FactorModel
-from gamereach.sources.mergeable import add_batch, read_merged
+from gamereach.sources.batches import add_batch, read_merged
 from gamereach.streaming.sources import read_batches, write_batch
 
 

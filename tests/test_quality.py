@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gamereach.operators import approx, quality
 from gamereach.session import repeat_rows
-from gamereach.sources import mergeable
+from gamereach.sources import batches
 from tests.helpers import activity, at, sorted_rows
 
 
@@ -90,20 +90,21 @@ def test_approximate_reach_and_quantiles(spark):
     assert q[1].n == n
 
 
-def test_merged_table_survives_a_stop_at_each_step(spark, scratch):
-    """Twenty small deliveries, with unfinished writes of a batch and of a merge in between."""
+def test_state_survives_stops_repeats_and_a_rewrite(spark, scratch):
+    """Twenty small deliveries, with an unfinished write before each of them."""
     rows = [(i % 7, 1, 2, "港臺", i, 1, 1, at((i * 11) % 20)) for i in range(20)]
-    table = f"{scratch}/state"
-    unfinished = activity(spark, [(99, 9, 2, "港臺", 1, 1, 1)])
+    table, unfinished = f"{scratch}/state", activity(spark, [(99, 9, 2, "港臺", 1, 1, 1)]).toPandas()
     for i, row in enumerate(rows):
-        for part in (f"level-0/part-{i}", f"level-1/part-{i // 8}"):
-            os.makedirs(f"{table}/{part}/stopped", exist_ok=True)
-            unfinished.toPandas().to_parquet(f"{table}/{part}/stopped/part-0.parquet")
-        quality.upsert_activity(activity(spark, [row]), table)
+        stopped = f"{table}/batch={i}/_temporary/0/task"
+        os.makedirs(stopped, exist_ok=True)
+        unfinished.to_parquet(f"{stopped}/part-0.parquet")
+        quality.upsert_activity(activity(spark, [row]), table, batch_number=i if i % 2 else None)
     quality.upsert_activity(activity(spark, rows[3:4]), table, batch_number=3)
     expected = sorted_rows(quality.latest_per_key(activity(spark, rows)))
     assert sorted_rows(quality.read_state(spark, table)) == expected
-    assert len(mergeable.replaced_parts(spark, table)) == 16
+    batches.rewrite(spark, table, f"{scratch}/rewritten", quality.latest_per_key)
+    quality.upsert_activity(activity(spark, rows[:5]), f"{scratch}/rewritten")
+    assert sorted_rows(quality.read_state(spark, f"{scratch}/rewritten")) == expected
 
 
 def test_copies_of_one_row_spread_over_tasks(spark):

@@ -20,11 +20,14 @@ def test_counts_add_up(spark, data_root, job, name, column):
     assert total >= flagged.count() > 0
 
 
-def test_game_blocks_follow_the_partitions(spark):
+@pytest.mark.parametrize("partitions, games, blocks", [
+    (64, 500, (64, 64)), (64, 3, (64, 3)), (4000, 465, (4000, 65)), (50_000, 465, (4096, 64)), (1, 0, (1, 1)),
+])
+def test_blocks_follow_partitions_and_games(spark, partitions, games, blocks):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        assert fitting.default_blocks(spark) == (64, 64)
+        assert fitting.default_blocks(spark, games) == blocks
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
