@@ -144,6 +144,21 @@ def trial_leaderboard(log: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame
     )
 
 
+def f1_by_parameter(log: DataFrame) -> DataFrame:
+    """Per search, mode, parameter and value: how many trials ran, failed or left F1 undefined, and F1 of the others.
+
+    Exact repeats of a row count once; a trial logged again with other metrics
+    was another fit.  Values are rounded to hundredths, the finest step of the
+    grids.  Each task sums up its rows before the shuffle.
+    """
+    values = [F.struct(F.lit(p).alias("parameter"), F.round(F.col(p).cast("double"), 2).alias("value")) for p in ("rank", "reg_param", "alpha")]
+    ran = F.col("error").isNull()
+    f = F.when(ran & is_number("f"), F.col("f"))
+    return log.distinct().withColumn("_p", F.explode(F.array(*values))).groupBy("search", "mode", "_p.parameter", "_p.value").agg(
+        F.count("*").alias("trials"), F.count_if(~ran).alias("failed"), F.count_if(ran & ~is_number("f")).alias("undefined"),
+        F.avg(f).alias("mean_f"), F.max(f).alias("best_f"))
+
+
 def run_summary(log: DataFrame) -> DataFrame:
     """Per run: rows, trials, failures, undefined F1, re-logged trials and time span."""
     raw = log.groupBy("run_id").agg(
@@ -475,3 +490,11 @@ TRIAL_LOG_FLAGS_SQL = (
     "UNION ALL SELECT run_id, trial, logged_at, 'repeated_row' FROM "
     "(SELECT *, count(*) AS n FROM trial_log GROUP BY ALL), range(1, CAST(n AS BIGINT))"
 )
+
+F1_BY_PARAMETER_SQL = (
+    "WITH t AS (SELECT DISTINCT * FROM trial_log), p AS ("
+    + " UNION ALL ".join(f"SELECT search, mode, '{p}' AS parameter, round(CAST({p} AS DOUBLE), 2) AS value, error, f FROM t"
+                         for p in ("rank", "reg_param", "alpha"))
+    + ") SELECT search, mode, parameter, value, count(*), count(error), count(*) FILTER (WHERE error IS NULL AND (f IS NULL OR isnan(f))), "
+    "avg(f) FILTER (WHERE error IS NULL AND NOT isnan(f)), max(f) FILTER (WHERE error IS NULL AND NOT isnan(f)) FROM p GROUP BY ALL"
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gamereach.operators import fitting
 from gamereach.operators.ratings import ratings_by_mode
+from gamereach.operators.scoring import score_labels
+from gamereach.operators.splits import random_split, side
+from gamereach.session import cut_lineage
 from gamereach.sources.activity import JOB_COLUMNS, scan_activity
 from gamereach.sources.factors import load_model
 
@@ -54,6 +58,36 @@ def train_normalized_model(activity, mode: str, output_path: str, seed: int = 42
     return NormalizedTraining(save_model(model, output_path), left_out)
 
 
+def promote_model(activity, mode: str, rank: int, reg_param: float, alpha: float, model_path: str,
+                  iterations: int = fitting.ITERATIONS, seed: int = 42, blocks: int | None = None) -> DataFrame:
+    """Fit a new model and put it in the place of the saved one only if it is better.
+
+    Both are judged by F1 on the same held-out fifth of the ratings, of which
+    only pairs that both can score count.  Returns one row for each: the counts,
+    ``f`` (NaN without a true positive) and ``kept``.  The saved model stays if
+    the fit fails.
+    """
+    spark = _spark(activity)
+    saved = load_model(spark, model_path)
+    split = cut_lineage(random_split(ratings_by_mode(scan_activity(spark, activity, JOB_COLUMNS), "training", mode), seed), "promotion-split")
+    new = fitting.to_factor_model(fitting.fit_implicit(side(split, "train"), rank, reg_param, alpha, iterations, seed, blocks))
+    test = score_labels(side(split, "test"), saved, saved.rank).withColumnRenamed("prediction", "saved")
+    scored = score_labels(test, new, rank).withColumnRenamed("prediction", "new")
+    said = lambda name, predicted, actual: F.count_if(((F.col(name) >= 0.5) == predicted) & ((F.col("rating") > 0) == actual))
+    outcomes = {"tp": (True, True), "fp": (True, False), "fn": (False, True), "tn": (False, False)}
+    counts = scored.agg(F.count("*").alias("n"), *(said(m, *o).alias(f"{m}_{c}") for m in ("saved", "new") for c, o in outcomes.items())).first()
+    rows, f = [], {}
+    for name in ("saved", "new"):
+        tp, fp, fn, tn = (counts[f"{name}_{c}"] for c in outcomes)
+        f[name] = 2 * tp / (2 * tp + fp + fn) if tp else math.nan
+        rows.append((name, counts["n"], tp, fp, fn, tn, f[name]))
+    better = not math.isnan(f["new"]) and not f["saved"] >= f["new"]
+    if better:
+        new.save(model_path)
+    return spark.createDataFrame([(*r, (r[0] == "new") == better) for r in rows],
+                                 "model string, n long, tp long, fp long, fn long, tn long, f double, kept boolean")
+
+
 def _spark(activity):
     from pyspark.sql import SparkSession
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.operators import approx, dumps, extending, fitting, metrics, quality, ratings, scoring
+from gamereach.operators import approx, campaigns, dumps, extending, fitting, metrics, quality, ratings, scoring
 from gamereach.operators import splits, trials
 from gamereach.plans import audience, campaign, search, training
 from gamereach.session import work_path
@@ -244,6 +244,21 @@ def extend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_model(spark, path).sides().withColumn("id", F.col("id").cast("long"))
 
 
+def games_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two games, how many in-segment players they share and how far that exceeds chance."""
+    return campaigns.games_played_together(_activity(spark, data_dir))
+
+
+def explain_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player on the target game's list, the three games they pay for that speak most for it."""
+    return campaigns.explain_audience(_labels(spark, data_dir), _model(spark, data_dir), TARGET_GAME, AUDIENCE_SIZE)
+
+
+def assign_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One offer at most for each player, and 5,000 players at most for each game, best pairs first."""
+    return campaigns.assign_campaigns(_activity(spark, data_dir), _model(spark, data_dir), AUDIENCE_SIZE)
+
+
 def approx_top_users_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the 5,000 best players for the target game, with most players scored in float32."""
     model = _model(spark, data_dir)
@@ -296,7 +311,7 @@ def target_players_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on in-segment paid ratings, then rank all fitted players for the game."""
     fitted = fitting.fit_implicit(
         ratings.ratings_paid(_activity(spark, data_dir)), QUICK_RANK, QUICK_REG_PARAM,
-        QUICK_ALPHA, QUICK_ITERATIONS, SEED,
+        QUICK_ALPHA, fitting.ITERATIONS, SEED,
     )
     model = fitting.to_factor_model(fitted)
     top = scoring.top_users_for_game(model, TARGET_GAME, AUDIENCE_SIZE, QUICK_RANK)
@@ -310,7 +325,7 @@ def pipeline_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the folder's activity, save the model, then load it and export the audience."""
     model_path = work_path(spark, "trained-model")
     training.train_model(table_path(data_dir, "activity"), MODE, QUICK_RANK, QUICK_REG_PARAM,
-                         QUICK_ALPHA, model_path, QUICK_ITERATIONS, SEED)
+                         QUICK_ALPHA, model_path, fitting.ITERATIONS, SEED)
     return audience.export_audience(load_model(spark, model_path), TARGET_GAME,
                                     work_path(spark, "audience"), AUDIENCE_SIZE)
 
@@ -372,6 +387,12 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on paid ratings, and replace the saved model only if the new one is better on held-out ones."""
+    return training.promote_model(_activity(spark, data_dir), MODE, QUICK_RANK, QUICK_REG_PARAM, QUICK_ALPHA,
+                                  _saved_model_path(spark, data_dir), seed=SEED)
+
+
 def train_normalized_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nonnegative fit on log-damped spend, saved, and returned read back."""
     result = training.train_normalized_model(
@@ -410,7 +431,7 @@ def search_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
 def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 on a training sample and on validation ratings, and their gap."""
     return search.generalization_gap(_activity(spark, data_dir), MODE, QUICK_RANK,
-                                     QUICK_REG_PARAM, QUICK_ALPHA, QUICK_ITERATIONS, SEED)
+                                     QUICK_REG_PARAM, QUICK_ALPHA, seed=SEED)
 
 
 def _first_global_run(log: DataFrame) -> DataFrame:
@@ -474,6 +495,11 @@ def trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.trial_leaderboard(_log(spark, data_dir))
 
 
+def f1_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rank, lambda and alpha tried so far: failures, undefined F1, and how good the others were."""
+    return trials.f1_by_parameter(_log(spark, data_dir))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: rows, trials, failures, undefined F1, re-logged trials and time span."""
     return trials.run_summary(_log(spark, data_dir))
