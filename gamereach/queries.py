@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gamereach.operators import approx, campaigns, dumps, extending, fitting, metrics, quality, ratings, scoring
 from gamereach.operators import splits, trials
-from gamereach.plans import audience, campaign, search, training
+from gamereach.plans import audience, campaign, retention, search, training
 from gamereach.session import work_path
 from gamereach.sources.activity import JOB_COLUMNS, ROW_COLUMNS, scan_activity as scan
 from gamereach.sources.catalog import read_table, table_path
@@ -604,6 +604,16 @@ def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_spend_quantiles(_activity(spark, data_dir))
 
 
+# Players without activity since this time are removed.
+RETENTION_CUTOFF = "2026-04-01 00:00:00"
+
+
+def purge_inactive_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write activity, player factors and dumps without inactive players; returns what was removed from each."""
+    return retention.purge_inactive_players(_activity_rows(spark, data_dir), read_table(spark, data_dir, "user_factors"), _dumps(spark, data_dir),
+                                            RETENTION_CUTOFF, work_path(spark, "purged"))
+
+
 # --- streams ------------------------------------------------------------------------
 
 
