@@ -9,6 +9,9 @@ lands in one task: every join on the big side is keyed by player.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,12 @@ from gamereach.sources.factors import FactorModel
 
 # Upper bound on game-side rows that may be broadcast to every task.
 MAX_BROADCAST_GAMES = 100_000
+# Games that a task ranks all its players for at once; it holds the best of each.
+GAMES_AT_ONCE = 1_000
+# Scores that a task computes at once.
+SCORES_AT_ONCE = 10_000_000
+# Tasks whose best players are merged at once.
+TASKS_AT_ONCE = 32
 # Audience size of the export job.
 AUDIENCE_SIZE = 5000
 
@@ -135,6 +144,13 @@ _CANDIDATE_SCHEMA = T.StructType(
 )
 
 
+def _player_slices(players: pd.DataFrame, games: int) -> Iterator[pd.DataFrame]:
+    """The players in parts whose scores for so many games fit in memory."""
+    step = max(1, SCORES_AT_ONCE // max(1, games))
+    for low in range(0, len(players), step):
+        yield players.iloc[low : low + step]
+
+
 def _positive_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray):
     """A mapInPandas function scoring each player against every game in one matrix product.
 
@@ -147,43 +163,42 @@ def _positive_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray):
         if not len(game_ids):
             return
         for pdf in batches:
-            if pdf.empty:
-                continue
-            vecs = np.stack(pdf["u_features"].to_numpy()).astype(np.float64)
-            scores = _sequential_scores(vecs, game_vecs, np.float64)
-            keep = scores > 0.0
-            played = pdf["_played"].to_numpy()
-            lengths = np.fromiter((len(p) for p in played), dtype=np.int64, count=len(played))
-            if lengths.sum():
-                flat = np.concatenate([np.asarray(p, dtype=np.int64) for p in played])
-                owner = np.repeat(np.arange(len(played)), lengths)
-                pos = np.minimum(np.searchsorted(sorted_ids, flat), len(sorted_ids) - 1)
-                known = sorted_ids[pos] == flat
-                keep[owner[known], order[pos[known]]] = False
-            rows, cols = np.nonzero(keep)
-            yield pd.DataFrame(
-                {
-                    "user_id": pdf["user_id"].to_numpy().astype(np.int64)[rows],
-                    "game_id": game_ids[cols].astype(np.int32),
-                    "prediction": scores[rows, cols],
-                }
-            )
+            for part in _player_slices(pdf, len(game_ids)):
+                vecs = np.stack(part["u_features"].to_numpy()).astype(np.float64)
+                scores = _sequential_scores(vecs, game_vecs, np.float64)
+                keep = scores > 0.0
+                played = part["_played"].to_numpy()
+                lengths = np.fromiter((len(p) for p in played), dtype=np.int64, count=len(played))
+                if lengths.sum():
+                    flat = np.concatenate([np.asarray(p, dtype=np.int64) for p in played])
+                    owner = np.repeat(np.arange(len(played)), lengths)
+                    pos = np.minimum(np.searchsorted(sorted_ids, flat), len(sorted_ids) - 1)
+                    known = sorted_ids[pos] == flat
+                    keep[owner[known], order[pos[known]]] = False
+                rows, cols = np.nonzero(keep)
+                yield pd.DataFrame(
+                    {
+                        "user_id": part["user_id"].to_numpy().astype(np.int64)[rows],
+                        "game_id": game_ids[cols].astype(np.int32),
+                        "prediction": scores[rows, cols],
+                    }
+                )
 
     return run
 
 
 def positive_candidates_all_games(activity: DataFrame, model: FactorModel,
                                   platform: int = TARGET_PLATFORM, area: str = TARGET_AREA,
-                                  rank: int | None = None) -> DataFrame:
+                                  rank: int | None = None, games_at_once: int = MAX_BROADCAST_GAMES) -> DataFrame:
     """For every modelled game, the in-segment players not playing it who score above 0.
 
     A player who plays any in-segment game is a candidate for every other
     game.  Per player the set of in-segment games (bounded by the game
     catalogue) is joined to the player's factors; each task then scores its
-    players against the whole, size-checked game side with one matrix
-    product per Arrow batch, summing products in the same order as the SQL
-    dot product, and emits only positive pairs for games not played.  No
-    player-game pair set is built as Spark rows or joined.
+    players against the game side (``games_at_once`` of it if it is larger)
+    with one matrix product per Arrow batch, summing products in the same order
+    as the SQL dot product, and emits only positive pairs for games not played.
+    No player-game pair set is built as Spark rows or joined.
     """
     played = (
         _segment(activity, platform, area)
@@ -191,8 +206,8 @@ def positive_candidates_all_games(activity: DataFrame, model: FactorModel,
         .agg(F.collect_set("game_id").alias("_played"))
     )
     players = played.join(_users(model), "user_id")
-    game_ids, game_vecs = _local_game_matrix(model, rank)
-    return players.mapInPandas(_positive_unplayed(game_ids, game_vecs), _CANDIDATE_SCHEMA)
+    return _score_in_blocks(players, model, rank, games_at_once, "positive-candidates", lambda own, ids, vecs: own.mapInPandas(
+        _positive_unplayed(ids, vecs), _CANDIDATE_SCHEMA))
 
 
 # Games offered to each player.
@@ -206,9 +221,7 @@ def _best_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray, n: int):
 
     def run(batches):
         for pdf in batches if len(ids) and n > 0 else ():
-            # As many players at once as give a million scores.
-            for low in range(0, len(pdf), max(1, 1_000_000 // len(ids))):
-                part = pdf.iloc[low : low + max(1, 1_000_000 // len(ids))]
+            for part in _player_slices(pdf, len(ids)):
                 scores = _sequential_scores(np.stack(part["u_features"].to_numpy()), vectors, np.float64)
                 played = part["_played"].to_numpy()
                 owner = np.repeat(np.arange(len(part)), [len(p) for p in played])
@@ -229,19 +242,24 @@ def _best_unplayed(game_ids: np.ndarray, game_vecs: np.ndarray, n: int):
 
 
 def next_games_for_players(activity: DataFrame, model: FactorModel, n: int = OFFERS, platform: int = TARGET_PLATFORM,
-                           area: str = TARGET_AREA, rank: int | None = None) -> DataFrame:
+                           area: str = TARGET_AREA, rank: int | None = None,
+                           games_at_once: int = MAX_BROADCAST_GAMES) -> DataFrame:
     """For each modelled in-segment player, the n best-scoring games that they do not play yet.
 
     Only games that somebody in the segment plays are offered.  Ties go to the
     smaller game id.  Players are grouped once by id; each task scores its own
-    against the whole game side, so no table of all pairs is made.
+    against the game side, ``games_at_once`` of it if it is larger, so no table
+    of all pairs is made.
     """
     seg = _segment(activity, platform, area)
     played = seg.groupBy("user_id").agg(F.collect_set("game_id").alias("_played"))
-    offered = FactorModel(model.users, model.games.join(seg.select(F.col("game_id").alias("id")).distinct(), "id", "left_semi"))
-    game_ids, game_vecs = _local_game_matrix(offered, rank)
-    return played.join(_users(model).where("u_features is not null"), "user_id").mapInPandas(
-        _best_unplayed(game_ids, game_vecs, n), "user_id long, game_id int, prediction double, position int")
+    games = model.games.join(seg.select(F.col("game_id").alias("id")).distinct(), "id", "left_semi")
+    offered = FactorModel(model.users, cut_lineage(games, "offered-games"))
+    players = played.join(_users(model).where("u_features is not null"), "user_id")
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "game_id"))
+    return _score_in_blocks(players, offered, rank, games_at_once, "next-games", lambda own, ids, vecs: own.mapInPandas(
+        _best_unplayed(ids, vecs, n), "user_id long, game_id int, prediction double, position int"),
+        merge=lambda best: best.withColumn("position", place).where(F.col("position") <= n))
 
 
 def audience_quality(labels: DataFrame, model: FactorModel, k: int = AUDIENCE_SIZE, rank: int | None = None) -> DataFrame:
@@ -414,36 +432,54 @@ def _local_game_matrix(model: FactorModel, rank: int | None):
     return ids, vecs
 
 
-def partial_top_k_per_game(model: FactorModel, k: int, rank: int | None = None,
-                           games: tuple | None = None, dtype=np.float64) -> DataFrame:
-    """Per task, each game's k best players; the union holds every game's global top k."""
-    game_ids, game_vecs = games if games is not None else _local_game_matrix(model, rank)
-    fn = _partial_top_k(game_ids, game_vecs, k, dtype)
-    return model.users.select("id", "features").mapInPandas(fn, _PARTIAL_SCHEMA)
+def _score_in_blocks(players: DataFrame, model: FactorModel, rank: int | None, size: int, name: str,
+                     score: Callable[[DataFrame, np.ndarray, np.ndarray], DataFrame],
+                     merge: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
+    """What ``score`` finds for ``players`` and all games, given about ``size`` games at a time.
+
+    Of several blocks each one's result is written before the next block is
+    read, so neither the program nor a task holds more games than one block;
+    ``merge`` then makes one result of theirs.
+    """
+    blocks = -(-model.games.count() // size)
+    if blocks <= 1:
+        return score(players, *_local_game_matrix(model, rank))
+    players = cut_lineage(players, f"{name}-players")
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    return merge(reduce(DataFrame.unionByName, [
+        cut_lineage(score(players, *_local_game_matrix(FactorModel(model.users, model.games.where(block == i)), rank)), name)
+        for i in range(blocks)]))
+
 
+def _best_of(scored: DataFrame, k: int, *keys: str) -> DataFrame:
+    """The k best players of each group, with their position."""
+    w = Window.partitionBy(*keys).orderBy(F.col("prediction").desc(), F.col("user_id").asc())
+    return scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
 
-def audience_all_games(model: FactorModel, k: int = AUDIENCE_SIZE,
-                       rank: int | None = None) -> DataFrame:
+
+def audience_all_games(model: FactorModel, k: int = AUDIENCE_SIZE, rank: int | None = None,
+                       games_at_once: int = GAMES_AT_ONCE) -> DataFrame:
     """Each modelled game's k best players with their position (1 is best).
 
     Scoring every player against every game would make a players x games
     table; instead each task keeps only its local top k per game
-    (``mapInPandas``), and only those candidates are shuffled by game for
-    the final ranking, so the shuffle is bounded by tasks x games x k.
-    Scores are summed in the same order as the SQL dot product, so they
-    equal it bit for bit.
+    (``mapInPandas``), and only those candidates are shuffled.  They are merged
+    for a few tasks at a time before the final ranking, so that no sort has
+    the candidates of all tasks.  A large catalogue is ranked ``games_at_once``
+    at a time.  Scores are summed in the same order as the SQL dot product, so
+    they equal it bit for bit.
     """
-    partial = partial_top_k_per_game(model, k, rank)
-    w = Window.partitionBy("game_id").orderBy(F.col("prediction").desc(), F.col("user_id").asc())
-    return (
-        partial.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= k)
-        .select(
-            F.col("game_id").cast("int").alias("game"),
-            F.col("user_id").cast("int").alias("player"),
-            F.col("prediction").alias("pred"),
-            F.col("position").cast("int").alias("position"),
-        )
+    def merged(players: DataFrame, ids: np.ndarray, vecs: np.ndarray) -> DataFrame:
+        partial = players.mapInPandas(_partial_top_k(ids, vecs, k, np.float64), _PARTIAL_SCHEMA)
+        tasks = F.floor(F.spark_partition_id() / TASKS_AT_ONCE)
+        return _best_of(partial.withColumn("tasks", tasks), k, "game_id", "tasks").drop("position")
+
+    best = _score_in_blocks(model.users.select("id", "features"), model, rank, games_at_once, "audience", merged)
+    return _best_of(best, k, "game_id").select(
+        F.col("game_id").cast("int").alias("game"),
+        F.col("user_id").cast("int").alias("player"),
+        F.col("prediction").alias("pred"),
+        F.col("position").cast("int").alias("position"),
     )
 
 

@@ -63,6 +63,18 @@ def test_audience_all_games_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_large_catalogues_are_scored_in_blocks(spark):
+    """Blocks of two games give what all games at once give, with many ties."""
+    model, users, games = _random_model(spark, n_users=80)
+    model = model.__class__(model.users.repartition(40), model.games)
+    act = activity(spark, [(u, g, 2, "港臺", 1, 1, 1) for u in users for g in games if (u + g) % 3 == 0])
+    for job in (lambda size: scoring.audience_all_games(model, 25, games_at_once=size),
+                lambda size: scoring.positive_candidates_all_games(act, model, games_at_once=size),
+                lambda size: scoring.next_games_for_players(act, model, 3, games_at_once=size)):
+        whole = sorted(map(tuple, job(1000).collect()))
+        assert whole and sorted(map(tuple, job(2).collect())) == whole
+
+
 def test_approx_top_users_is_nearly_exact(spark):
     model, users, games = _random_model(spark, n_users=500)
     k = 40
