@@ -1,9 +1,14 @@
 """Remove lines that an earlier document holds already.
 
 The distinct lines of the corpus are spread over shards.  Each shard gives its
-lines places by a minimal perfect hash and keeps a fingerprint, the number of
-holders and the first holder at each place; documents look their lines up
-there, and no line is joined with another.
+lines places by a minimal perfect hash and stores a fingerprint, the number of
+holders and the first holder at each place.  Documents then look their lines up
+in these arrays, and no line is joined with another.  Both steps read their
+rows one after the other, so a task holds the arrays of one shard and no more.
+
+The documents of a few megabytes of text look a line up once, for the first of
+them; the others lose it in any case.  So a line that all documents have makes
+no shard large.
 """
 
 from __future__ import annotations
@@ -16,11 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.llm.line_index import LineIndex
-from gamereach.llm.shared_keys import earlier_keys
+from gamereach.llm.line_index import LineIndex, merged
+from gamereach.llm.shared_keys import (
+    PACKED, Keys, document_batches, keys_by_document, packed_rows, runs, shard_count, to_documents, unpacked,
+)
 from gamereach.llm.text_bytes import LOWER, SPACE, SPAN_VALUES, column_bytes, row_slices, span_hashes
+from gamereach.session import cut_lineage
 
 SHORTEST_LINE = 10
+#: Entries that a task gathers before it merges them, or sends on what it found out about them.
+ENTRIES = 1_000_000
 
 
 def lines(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,6 +67,80 @@ def lines(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndar
     return starts - np.repeat(rows, np.diff(first)), first, keys, long
 
 
+def pack_lines(docs: DataFrame, keys: Keys, shards: int) -> DataFrame:
+    """The lines of a few megabytes of text each, packed by shard: key, number of holders, and the first of them.
+
+    Rows that are ``known`` have the lines of the other holders, packed by document.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, key in document_batches(batches, keys):
+            first, holders = runs(key)
+            own = key[first]
+            record = np.concatenate([own.view(np.uint8).reshape(-1, 8), holders[first].astype(np.uint32).view(np.uint8).reshape(-1, 4)], axis=1)
+            yield from packed_rows(((own >> np.uint64(32)) % np.uint64(shards)).astype(np.int32), doc[first], record, False)
+            yield from to_documents(doc[~first], key[~first].view(np.uint8).reshape(-1, 8), shards)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(pack, PACKED)
+
+
+def entries(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, number of holders and first holder of packed lines."""
+    doc, record, _ = unpacked(table, 12)
+    return (np.ascontiguousarray(record[:, :8]).view(np.uint64).reshape(-1),
+            np.ascontiguousarray(record[:, 8:]).view(np.uint32).reshape(-1), doc)
+
+
+def index_lines(packs: DataFrame, shards: int) -> DataFrame:
+    """One row per shard with the index of its distinct lines."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting, shard = [], 0, None
+        for batch in batches:
+            if batch.num_rows:
+                shard = batch.column("shard")[0].as_py()
+                parts.append(entries(batch))
+                waiting += len(parts[-1][0])
+            # Merged when as many are new as are there already, so each entry is merged a few times at most.
+            if waiting > max(ENTRIES, len(parts[0][0]) if parts else 0):
+                parts, waiting = [merged(*map(np.concatenate, zip(*parts, strict=True)))], 0
+        if parts:
+            index = LineIndex.of(*merged(*map(np.concatenate, zip(*parts, strict=True))))
+            yield pa.RecordBatch.from_pylist([{"shard": shard, **index.record()}])
+
+    return packs.where("not known").repartitionById(shards, "shard").mapInArrow(build, f"shard long, {LineIndex.COLUMNS}")
+
+
+def look_up(packs: DataFrame, index: DataFrame, shards: int) -> DataFrame:
+    """The lines of each document that an earlier one holds: ``doc_id`` and ``keys``."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays, found, waiting = None, [], 0
+        for batch in batches:
+            # A shard's index comes before the lines to look up.
+            if arrays is None and batch.num_rows:
+                arrays = LineIndex(batch.slice(0, 1).to_pylist()[0])
+                batch = batch.slice(1)
+            if batch.num_rows:
+                key, _, doc = entries(batch)
+                gone = arrays.held_earlier(doc, key)
+                found.append((doc[gone], key[gone]))
+                waiting += int(gone.sum())
+            if waiting > ENTRIES:
+                yield from send(found)
+                found, waiting = [], 0
+        yield from send(found)
+
+    def send(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        if found:
+            doc, key = map(np.concatenate, zip(*found, strict=True))
+            yield from to_documents(doc, key.view(np.uint8).reshape(-1, 8), shards)
+
+    rows = index.withColumn("shard", F.col("shard").cast("int")).unionByName(packs.where("not known"), allowMissingColumns=True)
+    found = rows.repartitionById(shards, "shard").sortWithinPartitions(F.col("prints").isNull()).mapInArrow(probe, PACKED)
+    return keys_by_document(found.unionByName(packs.where("known")))
+
+
 def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
     """Drop the lines that a document with a smaller ``doc_id`` holds too.
 
@@ -72,9 +156,6 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataF
         counts = np.concatenate([[0], np.cumsum(long)])[first]
         return key[long], np.diff(counts)
 
-    def judge(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
-        return LineIndex(doc, key).held_earlier(doc, key)
-
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
@@ -95,7 +176,10 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataF
                     [batch.column("doc_id").slice(low, high - low), *map(pa.array, zip(*out, strict=True))],
                     ["doc_id", "text", "n_lines", "n_dropped", "kept_sha256"])
 
-    return with_keys(docs, earlier_keys(docs, keys, judge)).mapInArrow(
+    shards = shard_count(docs)
+    packs = cut_lineage(pack_lines(docs, keys, shards), "line-keys")
+    index = cut_lineage(index_lines(packs, shards), "line-index")
+    return with_keys(docs, look_up(packs, index, shards)).mapInArrow(
         rebuild, "doc_id long, text string, n_lines long, n_dropped long, kept_sha256 string")
 
 

@@ -20,42 +20,67 @@ def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return (mix(keys + _STEPS[level]) % np.uint64(size)).astype(np.int64)
 
 
+def _prints(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(20)).astype(np.uint32)
+
+
+def merged(keys: np.ndarray, holders: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, each with its holders in total and its smallest first holder."""
+    if not len(keys):
+        return keys, holders, first
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[at], np.add.reduceat(holders[order], at), np.minimum.reduceat(first[order], at)
+
+
 class LineIndex:
-    """Fingerprint, count and smallest holder of each distinct key of a shard.
+    """Fingerprint, number of holders and smallest holder of each distinct key of a shard.
 
-    The count is of the entries the index was built from: one for each pack of
-    documents with the key.
+    ``record`` has all of it as one row of a table with the columns ``COLUMNS``.
     """
 
-    def __init__(self, docs: np.ndarray, keys: np.ndarray):
-        self.levels, self.before, self.sizes = [], [], []
-        rest = np.unique(keys)
-        size, placed = len(rest), 0
+    COLUMNS = "sizes array<long>, levels array<binary>, rest binary, prints binary, holders binary, first binary"
+
+    def __init__(self, record: dict):
+        self.sizes = record["sizes"]
+        self.levels = [np.frombuffer(bits, np.uint8) for bits in record["levels"]]
+        self.rest, self.prints, self.holders, self.first = (
+            np.frombuffer(record[name], kind) for name, kind in
+            (("rest", np.uint64), ("prints", np.uint32), ("holders", np.uint32), ("first", np.int64)))
+        self.before, placed = [], 0
+        for bits in self.levels:
+            ranks = placed + np.concatenate([[0], np.cumsum(np.bitwise_count(bits), dtype=np.int64)])
+            self.before.append(ranks.astype(np.uint32))
+            placed = int(ranks[-1])
+
+    @classmethod
+    def of(cls, keys: np.ndarray, holders: np.ndarray, first: np.ndarray) -> LineIndex:
+        """The index of distinct keys, given the number of holders and the smallest holder of each."""
+        levels, sizes, rest = [], [], keys
         for level in range(LEVELS):
             if not len(rest):
                 break
-            self.sizes.append(2 * len(rest) + 1)
-            slots = _slots(rest, level, self.sizes[-1])
-            alone = np.bincount(slots, minlength=self.sizes[-1]) == 1
-            self.levels.append(np.packbits(alone, bitorder="little"))
-            ranks = np.concatenate([[0], np.cumsum(np.bitwise_count(self.levels[-1]), dtype=np.int64)])
-            self.before.append((placed + ranks).astype(np.uint32))
-            placed += int(ranks[-1])
+            sizes.append(2 * len(rest) + 1)
+            slots = _slots(rest, level, sizes[-1])
+            alone = np.bincount(slots, minlength=sizes[-1]) == 1
+            levels.append(np.packbits(alone, bitorder="little").tobytes())
             rest = rest[~alone[slots]]
-        self.rest = rest
-        self.prints = np.zeros(size, np.uint32)
-        self.holders = np.zeros(size, np.uint32)
-        self.first = np.full(size, np.iinfo(np.int64).max)
-        at = self.places(keys)
-        self.prints[at] = (keys >> np.uint64(20)).astype(np.uint32)
-        np.add.at(self.holders, at, 1)
-        np.minimum.at(self.first, at, docs)
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key; keys that the index wasn't built from get any place or -1."""
+        empty = {"sizes": sizes, "levels": levels, "rest": np.sort(rest).tobytes(), "prints": b"", "holders": b"", "first": b""}
+        at = cls(empty).places(keys, len(keys))
+        arrays = {"prints": np.zeros(len(keys), np.uint32), "holders": np.zeros(len(keys), np.uint32), "first": np.zeros(len(keys), np.int64)}
+        arrays["prints"][at], arrays["holders"][at], arrays["first"][at] = _prints(keys), holders, first
+        return cls(empty | {name: values.tobytes() for name, values in arrays.items()})
+
+    def record(self) -> dict:
+        return {"sizes": self.sizes, "levels": [bits.tobytes() for bits in self.levels],
+                **{name: getattr(self, name).tobytes() for name in ("rest", "prints", "holders", "first")}}
+
+    def places(self, keys: np.ndarray, size: int) -> np.ndarray:
+        """The place of each key among ``size``; keys that the index wasn't built from get any place or -1."""
         out, rest = np.full(len(keys), -1, np.int64), np.arange(len(keys))
-        for level, (bits, ranks, size) in enumerate(zip(self.levels, self.before, self.sizes, strict=True)):
-            slots = _slots(keys[rest], level, size)
+        for level, (bits, ranks, slots_in_level) in enumerate(zip(self.levels, self.before, self.sizes, strict=True)):
+            slots = _slots(keys[rest], level, slots_in_level)
             byte, bit = bits[slots >> 3], (slots & 7).astype(np.uint8)
             hit = (byte >> bit) & 1 == 1
             below = np.bitwise_count(byte & ((np.uint8(1) << bit) - np.uint8(1)))
@@ -64,13 +89,14 @@ class LineIndex:
         if len(self.rest):
             at = np.minimum(np.searchsorted(self.rest, keys[rest]), len(self.rest) - 1)
             found = self.rest[at] == keys[rest]
-            out[rest[found]] = len(self.prints) - len(self.rest) + at[found]
+            out[rest[found]] = size - len(self.rest) + at[found]
         return out
 
     def held_earlier(self, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Mark the keys with several entries, the first of them before this document."""
-        at = self.places(keys)
-        known = (at >= 0) & (self.prints[at] == (keys >> np.uint64(20)).astype(np.uint32)) if len(self.prints) else at >= 0
+        """Mark the keys with several holders, the first of them before this document."""
         out = np.zeros(len(keys), bool)
+        at = self.places(keys, len(self.prints))
+        known = np.flatnonzero(at >= 0)
+        known = known[self.prints[at[known]] == _prints(keys[known])]
         out[known] = (self.holders[at[known]] > 1) & (self.first[at[known]] < docs[known])
         return out

@@ -120,12 +120,11 @@ def shard_count(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def earlier_keys(docs: DataFrame, keys: Keys, judge: Callable[[np.ndarray, np.ndarray], np.ndarray] = held_by_smaller) -> DataFrame:
+def earlier_keys(docs: DataFrame, keys: Keys) -> DataFrame:
     """The keys of each document that a document with a smaller ``doc_id`` holds too.
 
     Returns ``doc_id`` and ``keys``; documents without such keys have no row.
     Rows that share an id are one document; rows with a null id take no part.
-    ``judge`` marks such entries among all of one shard.
     """
     shards = shard_count(docs)
 
@@ -139,7 +138,7 @@ def earlier_keys(docs: DataFrame, keys: Keys, judge: Callable[[np.ndarray, np.nd
     def judged(table: pa.Table) -> pa.Table:
         doc, record, known = unpacked(table, 8)
         key, out = np.ascontiguousarray(record).view(np.uint64).reshape(-1), known.copy()
-        out[~known] = judge(doc[~known], key[~known])
+        out[~known] = held_by_smaller(doc[~known], key[~known])
         return pa.Table.from_batches(to_documents(doc[out], record[out], shards), PACKED_ARROW)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(pack, PACKED)

@@ -4,7 +4,10 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from gamereach.llm import chunk_dedup, exact_dedup, line_dedup, substring_dedup
+from gamereach.llm.line_index import LineIndex, merged
 
 from .rows import documents, texts
 
@@ -34,6 +37,20 @@ def test_lines_stay_in_their_first_document(spark):
     assert sum(w[1] for w in want.values()) > 20
 
 
+def test_stored_line_index_knows_all_holders():
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 1 << 63, 3000, np.uint64)[rng.integers(0, 3000, 20000)]
+    docs = rng.integers(-50, 5000, 20000)
+    holders, first = Counter(keys.tolist()), {}
+    for key, doc in zip(keys.tolist(), docs.tolist(), strict=True):
+        first[key] = min(doc, first.get(key, doc))
+    halves = [merged(keys[part], np.ones(10000, np.uint32), docs[part]) for part in (slice(10000), slice(10000, None))]
+    index = LineIndex(LineIndex.of(*merged(*map(np.concatenate, zip(*halves, strict=True)))).record())
+    assert sorted(index.places(np.array(list(first), np.uint64), len(first))) == list(range(len(first)))
+    want = [holders[key] > 1 and first[key] < doc for key, doc in zip(keys.tolist(), docs.tolist(), strict=True)]
+    assert index.held_earlier(docs, keys).tolist() == want and any(want)
+
+
 def test_passages_of_earlier_documents_go(spark):
     rows, first, want = list(enumerate(texts())), {}, {}
     for i, text in rows:
