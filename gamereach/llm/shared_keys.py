@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.llm.text_bytes import column_bytes, row_slices
+from gamereach.llm.text_bytes import column_bytes, mix, row_slices
 
 PACKED = "shard int, known boolean, doc_ids binary, lengths binary, records binary"
 PACKED_ARROW = pa.schema([("shard", pa.int32()), ("known", pa.bool_()), ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("records", pa.binary())])
@@ -88,8 +88,9 @@ def runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def to_documents(doc: np.ndarray, record: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Send what a shard found out about documents to the shards of their ids."""
-    yield from packed_rows((doc % shards).astype(np.int32), doc, np.ascontiguousarray(record), True)
+    """Send what a shard found out about documents to the shards of their ids, hashed since ids may have a common factor."""
+    shard = (mix(doc.astype(np.int64).view(np.uint64)) % np.uint64(shards)).astype(np.int32)
+    yield from packed_rows(shard, doc, np.ascontiguousarray(record), True)
 
 
 def keys_by_document(found: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def earlier_keys(docs: DataFrame, keys: Keys) -> DataFrame:
             first, _ = runs(key)
             shard, record = ((key >> np.uint64(32)) % np.uint64(shards)).astype(np.int32), key.view(np.uint8).reshape(-1, 8)
             yield from packed_rows(shard[first], doc[first], record[first], False)
-            yield from packed_rows((doc[~first] % shards).astype(np.int32), doc[~first], record[~first], True)
+            yield from to_documents(doc[~first], record[~first], shards)
 
     def judged(table: pa.Table) -> pa.Table:
         doc, record, known = unpacked(table, 8)
@@ -162,7 +163,7 @@ def shared_counts(docs: DataFrame, keys: Keys) -> DataFrame:
             # A key that several of these documents hold goes out twice, under an id that no document needs.
             yield from packed_rows(np.repeat(shard[common], 2), np.full(2 * common.sum(), -1), np.repeat(record[common], 2, axis=0), False)
             owner, count = np.unique(doc[~alone], return_counts=True)
-            yield from packed_rows((owner % shards).astype(np.int32), owner, count.astype(np.uint32).view(np.uint8).reshape(-1, 4), True)
+            yield from to_documents(owner, count.astype(np.uint32).view(np.uint8).reshape(-1, 4), shards)
 
     def judged(table: pa.Table) -> pa.Table:
         doc, record, known = unpacked(table, 4)

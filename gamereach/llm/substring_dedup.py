@@ -131,7 +131,7 @@ def judge_blocks(docs: DataFrame, length: int) -> DataFrame:
             record = np.concatenate([gram.view(np.uint8).reshape(-1, 8)[:, :5], key.view(np.uint8).reshape(-1, 8)[:, :6]], axis=1)
             shard = ((gram >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
             yield from packed_rows(shard[first], doc[first], record[first], False)
-            yield from packed_rows((doc[~first] % shards).astype(np.int32), doc[~first], record[~first], True)
+            yield from to_documents(doc[~first], record[~first], shards)
 
     def judged(table: pa.Table) -> pa.Table:
         doc, record, known = unpacked(table, 11)

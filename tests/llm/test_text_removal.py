@@ -8,6 +8,7 @@ import numpy as np
 
 from gamereach.llm import chunk_dedup, exact_dedup, line_dedup, substring_dedup
 from gamereach.llm.line_index import LineIndex, merged
+from gamereach.llm.shared_keys import to_documents
 
 from .rows import documents, texts
 
@@ -51,6 +52,12 @@ def test_stored_line_index_knows_all_holders():
     assert index.held_earlier(docs, keys).tolist() == want and any(want)
 
 
+def test_ids_with_a_common_factor_are_spread():
+    doc = np.arange(-4000, 4000, 8)
+    rows = [b.num_rows for b in to_documents(doc, np.zeros((len(doc), 8), np.uint8), 8)]
+    assert rows == [8]
+
+
 def test_passages_of_earlier_documents_go(spark):
     rows, first, want = list(enumerate(texts())), {}, {}
     for i, text in rows:
