@@ -1,13 +1,16 @@
 """Near duplicates, benchmark passages and mixing, against brute force."""
 
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gamereach.llm import decontamination, mixing, near_duplicates
 from gamereach.llm.components import components
+from gamereach.llm.gram_trie import link_sets
 
 from .rows import documents, texts
 from .test_text_removal import lower
@@ -100,3 +103,13 @@ def test_empty_tables(spark):
     assert near_duplicates.link_documents(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert decontamination.find_passages(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_joining_sets_takes_memory_for_the_sets_not_for_all_grams():
+    sets = [np.arange(i, 2_000_000, 40_000) for i in range(200)] + [np.arange(7, 1_960_000, 40_000)]
+    tracemalloc.start()
+    labels = link_sets(sets, 2_000_000, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert labels.tolist() == [*range(200), 7]
+    assert peak < 100e6
