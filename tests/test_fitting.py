@@ -192,3 +192,23 @@ def test_registered_nonnegative_fit_solves_its_constrained_problem(spark, data_r
         # non-negative gradient where x = 0.
         assert np.all(np.abs(grad[x > 1e-6]) <= 1e-3 * scale + 1e-4)
         assert np.all(grad[x <= 1e-6] >= -1e-3 * scale - 1e-4)
+
+
+@pytest.mark.parametrize("implicit", [True, False])
+def test_fits_match_sparks_solver_and_move_only_sums(spark, implicit, monkeypatch):
+    # Made up for the test: one game that everybody rates, a player with more ratings than the rank, repeats and refunds.
+    rng = np.random.default_rng(5)
+    rows = [(u, g, float(rng.choice([-1, 0, 1, 3]))) for u in range(60) for g in range(12) if g == 3 or u == 7 or rng.random() < 0.2]
+    ratings = spark.createDataFrame(rows + rows[:9], "user_id bigint, game_id int, rating double")
+    settings = fitting.FitSettings(4, 0.1, 0.5, iterations=4, seed=1, implicit=implicit, blocks=2)
+    fit_by_spark = fitting.ALS.fit
+    fits = []
+    monkeypatch.setattr(fitting.ALS, "fit", lambda self, data: fits.append(self.getMaxIter()) or fit_by_spark(self, data))
+    found = _factors(fitting.fit(ratings, settings))
+    assert fits == [0]
+    monkeypatch.setattr(fitting.alternating, "EQUATION_NUMBERS", 0)
+    expected = _factors(fitting.fit(ratings, settings))
+    assert fits == [0, 4]
+    for own, other in zip(found, expected, strict=True):
+        assert own.keys() == other.keys()
+        assert all(np.allclose(own[i], other[i], rtol=1e-4, atol=1e-5) for i in own)
