@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gamereach.llm.components import components
 from gamereach.llm.gram_trie import link_sets
 from gamereach.llm.line_dedup import with_keys
-from gamereach.llm.shared_keys import runs, shared_counts
+from gamereach.llm.shared_keys import shared_counts
 from gamereach.llm.text_bytes import column_bytes, mix, row_slices, word_hashes
 from gamereach.session import cut_lineage
 
@@ -198,10 +198,11 @@ def link_sets_in_groups(sets: DataFrame, percent: int) -> DataFrame:
         grams, at = list_values(table.column("grams").combine_chunks())
         weight = weights.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]
         order = np.lexsort((grams, weight))
-        rank = np.empty(len(grams), np.int64)
-        new, _ = runs(grams[order])
-        rank[order] = np.cumsum(new) - 1
-        labels = link_sets([np.sort(x) for x in np.split(rank, at[1:-1])], int(new.sum()), percent)
+        grams, rank = grams[order], np.zeros(len(grams), np.int32)
+        rank[order[1:]] = np.cumsum(grams[1:] != grams[:-1], dtype=np.int32)
+        distinct = int(rank[order[-1]]) + 1
+        del grams, weight, order
+        labels = link_sets([np.sort(x) for x in np.split(rank, at[1:-1])], distinct, percent)
         some = labels != np.arange(len(labels))
         return pa.table({"a": ids[some], "b": ids[labels[some]]})
 
