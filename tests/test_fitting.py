@@ -212,3 +212,16 @@ def test_fits_match_sparks_solver_and_move_only_sums(spark, implicit, monkeypatc
     for own, other in zip(found, expected, strict=True):
         assert own.keys() == other.keys()
         assert all(np.allclose(own[i], other[i], rtol=1e-4, atol=1e-5) for i in own)
+
+
+def test_small_nonnegative_fits_use_few_blocks(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, g, 1.0) for u in range(3) for g in range(40)], "user_id bigint, game_id int, rating double")
+    fit_by_spark, blocks = fitting.ALS.fit, []
+    monkeypatch.setattr(fitting.ALS, "fit", lambda self, data: blocks.append((self.getNumUserBlocks(), self.getNumItemBlocks())) or fit_by_spark(self, data))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        fitting.fit_nonnegative(ratings, rank=2, iterations=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert blocks == [(fitting.LEAST_BLOCKS, fitting.LEAST_BLOCKS)]
