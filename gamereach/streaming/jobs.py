@@ -20,7 +20,8 @@ from gamereach.functions.scoring import dot
 from gamereach.operators.scoring import strictly_positive, with_game_vector
 from gamereach.operators import quality
 from gamereach.operators.trials import improving_rows
-from gamereach.sources.activity import ACTIVITY_SCHEMA
+from gamereach.session import cut_lineage
+from gamereach.sources.activity import ACTIVITY_SCHEMA, ROW_COLUMNS
 from gamereach.sources.dumps import classify_lines
 from gamereach.sources.factors import FactorModel
 from gamereach.sources.batches import add_batch, read_merged
@@ -131,11 +132,11 @@ def stream_validate_activity(stream: DataFrame, paths: StreamPaths,
 def publish_validation(spark: SparkSession, paths: StreamPaths, quarantine: str, clean: str) -> None:
     """Write the rows that break a rule to ``quarantine``, with the rule, and the others to ``clean``.
 
-    Both folders must be new.
+    Both folders must be new.  The rows are judged once, and both sets are read from the result.
     """
-    checked = quality.validate_counted(read_merged(spark, paths.output, quality.count_copies))
-    checked.flagged.write.parquet(quarantine)
-    checked.clean.write.parquet(clean)
+    judged = cut_lineage(quality.validate_counted(read_merged(spark, paths.output, quality.count_copies)).output, "judged-activity")
+    judged.where(F.col("sink") == F.lit("quarantine")).drop("sink").write.parquet(quarantine)
+    judged.where(F.col("sink") == F.lit("clean")).select(*ROW_COLUMNS).write.parquet(clean)
 
 
 # --- positive candidates for one game -----------------------------------------------

@@ -3,6 +3,7 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gamereach.operators import quality, trials
@@ -151,3 +152,12 @@ def test_stream_game_players_keeps_state_across_restarts(spark, scratch):
     expected = dict(sorted_rows(everything.groupBy("game_id").agg(
         F.countDistinct("user_id").alias("players"))))
     assert got == expected == {1: 2, 2: 2}
+
+
+def test_arrived_rows_are_judged_once(spark, scratch, monkeypatch):
+    paths, read, write = _paths(scratch), [], DataFrameWriter.parquet
+    schema = spark.createDataFrame([], ACTIVITY_DDL).schema
+    _run(jobs.stream_validate_activity(file_stream(spark, _source(spark, scratch), schema), paths))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: read.append(self._df.inputFiles()) or write(self, path, *a, **k))
+    jobs.publish_validation(spark, paths, f"{scratch}/quarantine", f"{scratch}/clean")
+    assert sum(any(paths.output in file for file in files) for files in read) == 1
