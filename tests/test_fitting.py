@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from gamereach.operators import fitting, metrics
@@ -225,3 +226,35 @@ def test_small_nonnegative_fits_use_few_blocks(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert blocks == [(fitting.LEAST_BLOCKS, fitting.LEAST_BLOCKS)]
+
+
+def test_players_are_packed_whole_and_dealt_once(spark, monkeypatch):
+    # Made up for the test: packs end within players, and one player has more ratings than a pack.
+    monkeypatch.setattr(fitting.alternating, "PACKED_ROWS", 7)
+    rows = [(u, 3 * g, float(g)) for u in range(9) for g in range(20 if u == 4 else 1 + u % 3)]
+    ratings = spark.createDataFrame(rows, "user_id int, game_id int, rating float")
+    start = spark.createDataFrame([(u, [float(u), 0.5]) for u in range(9)], "id int, features array<float>")
+    dealt = fitting.alternating.deal_players(ratings, start, np.arange(0, 60, 3), 2)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found, firsts = [], {}
+    for row in dealt.collect():
+        ids, counts, places = (np.frombuffer(row[c], np.int32) for c in ("ids", "counts", "places"))
+        found += zip(np.repeat(ids, counts).tolist(), (3 * places).tolist(), np.frombuffer(row["ratings"], np.float32).tolist(), strict=True)
+        firsts |= dict(zip(ids.tolist(), np.frombuffer(row["start"], np.float32).reshape(-1, 2).tolist(), strict=True))
+    assert sorted(found) == sorted(rows)
+    assert firsts == {u: [float(u), 0.5] for u in range(9)}
+
+
+def test_small_sums_are_added_up_in_one_stage(spark, monkeypatch):
+    # Made up for the test: both ways to add up the games' sums give the same vectors, the short one without a shuffle in each round.
+    ratings = spark.createDataFrame([(u, g, 1.0) for u in range(30) for g in range(8) if (u + g) % 3], "user_id bigint, game_id int, rating double")
+    grouped, group = [], RDD.groupByKey
+    monkeypatch.setattr(RDD, "groupByKey", lambda self, *a: grouped.append(1) or group(self, *a))
+    settings = fitting.FitSettings(3, 0.1, iterations=3, seed=1, blocks=2)
+    short = _factors(fitting.fit(ratings, settings))
+    assert not grouped
+    monkeypatch.setattr(fitting.alternating, "GATHERED_NUMBERS", 0)
+    long = _factors(fitting.fit(ratings, settings))
+    assert len(grouped) == 3
+    for own, other in zip(short, long, strict=True):
+        assert all(np.allclose(own[i], other[i], rtol=1e-4, atol=1e-6) for i in own)
