@@ -25,6 +25,8 @@ from gamereach.sources.batches import add_batch, read_merged
 INT_MAX = 2147483647
 # Ordering of deliveries for one key: newest first, then the larger totals.
 RECENCY = ["updated_at", "save_sum_game", "login_days_game", "login_times_game"]
+# Deliveries that one task merges, about 200 bytes each while it sorts them.
+MERGED_ROWS = 250_000
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -134,8 +136,12 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     ``max`` of a struct orders field by field with NULL lowest, so the
     newest delivery wins whatever order rows arrive in, and merging a row
     twice changes nothing (max is idempotent).
+
+    The aggregation sorts its rows, so they are dealt by key to as many tasks
+    as their number asks for: a task's memory doesn't grow with the table.
     """
-    newest = df.groupBy(*KEY_COLUMNS).agg(F.max(F.struct(*RECENCY)).alias("_v"))
+    dealt = df.repartition(1 + df.count() // MERGED_ROWS, *KEY_COLUMNS)
+    newest = dealt.groupBy(*KEY_COLUMNS).agg(F.max(F.struct(*RECENCY)).alias("_v"))
     return newest.select(*KEY_COLUMNS, *[F.col(f"_v.{c}").alias(c) for c in RECENCY]).select(
         *ROW_COLUMNS
     )

@@ -120,3 +120,12 @@ def test_validation_of_a_row_repeated_very_often(spark):
     result = quality.validate_activity(row.crossJoin(spark.range(300_000)).drop("id"))
     assert result.flagged.count() == 299_999 and result.clean.count() == 1
     assert [tuple(r) for r in result.counts.collect()] == [("repeated_row", 299_999)]
+
+
+def test_merges_deal_deliveries_to_tasks_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quality, "MERGED_ROWS", 10)
+    rows = [(u, 1, 2, "港臺", 5, 7, 7, at(m)) for u in range(200) for m in (0, 1)]
+    quality.upsert_activity(activity(spark, rows), f"{scratch}/state")
+    for merged in (spark.read.parquet(f"{scratch}/state"), quality.read_state(spark, f"{scratch}/state")):
+        sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id() if "batch" not in merged.columns else F.input_file_name()).count().collect()]
+        assert sum(sizes) == 200 and max(sizes) <= 40
