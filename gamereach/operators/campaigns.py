@@ -72,6 +72,15 @@ def explain_audience(labels: DataFrame, model: FactorModel, game_id: int, k: int
     return players.mapInPandas(explained, "player int, game int, pred double, reason int, contribution double, position int")
 
 
+def played_places(ids: np.ndarray, games: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Where players' lists of games meet the ascending ``ids``: the players' rows and the games' places, for all players at once."""
+    who = np.repeat(np.arange(len(games)), [len(g) for g in games])
+    played = np.concatenate(games.to_list()).astype(np.int64)
+    at = np.minimum(np.searchsorted(ids, played), len(ids) - 1)
+    known = ids[at] == played
+    return who[known], at[known]
+
+
 def assign_campaigns(activity: DataFrame, model: FactorModel, k: int = AUDIENCE_SIZE, platform: int = TARGET_PLATFORM,
                      area: str = TARGET_AREA) -> DataFrame:
     """Give each player at most one offer and each game at most k players, best-scoring pairs first.
@@ -100,8 +109,7 @@ def assign_campaigns(activity: DataFrame, model: FactorModel, k: int = AUDIENCE_
                     player = part["user_id"].to_numpy().astype(np.int64)
                     scores = _sequential_scores(np.stack(part["features"].to_numpy()), vectors, np.float64)
                     able = (scores > bar_score) | ((scores == bar_score) & (player[:, None] <= bar_player))
-                    for i, games in enumerate(part["games"]):
-                        able[i, np.isin(ids, games)] = False
+                    able[played_places(ids, part["games"])] = False
                     scores = np.where(able, scores, -np.inf)
                     choice = scores.argmax(axis=1)  # the first of equal scores has the smallest id
                     some = np.flatnonzero(able.any(axis=1))

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gamereach.operators import campaigns
@@ -73,3 +74,10 @@ def test_only_a_better_model_is_promoted(spark, scratch):
     second = {r.model: r for r in training.promote_model(act, "saving", 2, 500.0, 1.0, path, 10, 1, 2).collect()}
     assert second["saved"].kept and not second["new"].kept and math.isnan(second["new"].f)
     assert sorted(load_model(spark, path).sides().collect()) == promoted
+
+
+def test_played_games_are_looked_up_for_all_players_at_once():
+    ids = np.array([3, 5, 8])
+    games = pd.Series([np.array([8, 3, 9]), np.array([], np.int32), np.array([1, 5])])
+    rows, places = campaigns.played_places(ids, games)
+    assert sorted(zip(rows.tolist(), places.tolist(), strict=True)) == [(0, 0), (0, 2), (2, 1)]
