@@ -3,7 +3,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from gamereach.operators import fitting, metrics
+from gamereach.operators import fitting, metrics, nonnegative
 from gamereach.plans import training
 from gamereach.sources.factors import load_model
 from tests.helpers import activity
@@ -258,3 +258,37 @@ def test_small_sums_are_added_up_in_one_stage(spark, monkeypatch):
     assert len(grouped) == 3
     for own, other in zip(short, long, strict=True):
         assert all(np.allclose(own[i], other[i], rtol=1e-4, atol=1e-6) for i in own)
+
+
+@pytest.mark.parametrize("implicit", [True, False])
+def test_nonnegative_fits_match_sparks_solver_in_small_steps(spark, implicit, monkeypatch):
+    # Made up for the test: one game that everybody rates, a player with more ratings than the rank, repeats and refunds.
+    rng = np.random.default_rng(6)
+    rows = [(u, g, float(rng.choice([-1, 0, 1, 3]))) for u in range(60) for g in range(14) if g == 3 or u == 7 or rng.random() < 0.2]
+    ratings = spark.createDataFrame(rows + rows[:9], "user_id bigint, game_id int, rating double")
+    settings = fitting.FitSettings(5, 0.1, 0.5, iterations=5, seed=1, implicit=implicit, nonnegative=True, blocks=2, checkpoint_interval=2)
+    fit_by_spark, fits = fitting.ALS.fit, []
+    monkeypatch.setattr(fitting.ALS, "fit", lambda self, data: fits.append(self.getMaxIter()) or fit_by_spark(self, data))
+    found = _factors(fitting.fit(ratings, settings))
+    assert fits == [0]
+    monkeypatch.setattr(fitting.alternating, "EQUATION_NUMBERS", 0)
+    expected = _factors(fitting.fit(ratings, settings))
+    assert fits == [0, 5]
+    for own, other in zip(found, expected, strict=True):
+        assert own.keys() == other.keys()
+        assert all(min(own[i]) >= 0 and np.allclose(own[i], other[i], rtol=1e-3, atol=1e-4) for i in own)
+
+
+def test_constrained_systems_are_solved_from_any_guess():
+    rng = np.random.default_rng(7)
+    spread = rng.normal(size=(50, 9, 6))
+    full, side = np.matmul(spread.transpose(0, 2, 1), spread) + 0.01 * np.eye(6), rng.normal(size=(50, 6))
+    side[0] = -1  # nothing above zero
+    block = lambda rows, at: full[rows[:, None, None], at[:, :, None], at[:, None, :]]
+    product = lambda rows, x: np.matmul(full[rows], x[:, :, None])[:, :, 0]
+    for guess in (np.zeros, np.ones):
+        above = guess((50, 6), bool)
+        x = nonnegative.solve(side, above, block, product)
+        slope = product(np.arange(50), x) - side
+        assert np.array_equal(above, x > 0) and not x[0].any()
+        assert np.abs(slope[above]).max() < 1e-8 and slope[~above].min() > -1e-8
