@@ -292,3 +292,19 @@ def test_constrained_systems_are_solved_from_any_guess():
         slope = product(np.arange(50), x) - side
         assert np.array_equal(above, x > 0) and not x[0].any()
         assert np.abs(slope[above]).max() < 1e-8 and slope[~above].min() > -1e-8
+
+
+def test_sums_of_earlier_rounds_leave_the_disk(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, g, 1.0) for u in range(30) for g in range(8) if (u + g) % 3], "user_id bigint, game_id int, rating double")
+    monkeypatch.setattr(fitting.alternating, "GATHERED_NUMBERS", 0)
+    held, group = [], RDD.groupByKey  # held, so that Spark's own cleaning cannot free them
+    monkeypatch.setattr(RDD, "groupByKey", lambda self, *a: held.append(group(self, *a)) or held[-1])
+
+    def shuffles() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f.rsplit("/", 1)[-1].split("_")[1] for f in files.splitlines() if "/shuffle_" in f}
+
+    before = shuffles()
+    fitting.fit(ratings, fitting.FitSettings(3, 0.1, iterations=25, seed=1, blocks=2))
+    assert len(held) == 25
+    assert len(shuffles() - before) < 25
